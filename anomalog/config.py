@@ -21,10 +21,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     from the session (or the SparkContext); a job never invents a local
     folder on its own.
     """
+    ctx_dir = spark.sparkContext.getCheckpointDir()
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    if conf_dir and not ctx_dir:
+        # DataFrame.checkpoint() writes to the context's folder; align it.
+        spark.sparkContext.setCheckpointDir(conf_dir)
+        ctx_dir = spark.sparkContext.getCheckpointDir()
     if conf_dir:
         return conf_dir.rstrip("/")
-    ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
     raise RuntimeError(

@@ -21,12 +21,14 @@ occurrence of each key. All other rows never leave the JVM.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 #: Outcome of decoding one text.
 NOT_JSON = "not_json"
@@ -39,19 +41,36 @@ _FALLBACK_SCHEMA = StructType(
         StructField("dup_top", BooleanType()),
         StructField("dup_context", BooleanType()),
         StructField("canonical", StringType()),
+        StructField("repeated_keys", ArrayType(StringType())),
     ]
 )
 
 
+# Ship this module's helpers to Python workers by value, so executors need
+# no installed copy of the package to run the fallback classifier.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 class _JsonObject(dict):
-    """A decoded object that remembers whether a key was repeated in it."""
+    """A decoded object that remembers which of its keys were repeated."""
 
-    repeated = False
+    repeated_keys: list = []
+
+    @property
+    def repeated(self) -> bool:
+        return bool(self.repeated_keys)
 
 
 def _object_pairs(pairs):
     obj = _JsonObject(pairs)
-    obj.repeated = len(obj) != len(pairs)
+    if len(obj) != len(pairs):
+        seen = set()
+        repeated = []
+        for key, _ in pairs:
+            if key in seen and key not in repeated:
+                repeated.append(key)
+            seen.add(key)
+        obj.repeated_keys = repeated
     return obj
 
 
@@ -62,31 +81,47 @@ def _reject_constant(name):
 def classify_json_text(text: str | None) -> tuple:
     """Classify one text the strict JVM parse refused.
 
-    Returns ``(kind, dup_top, dup_context, canonical)`` where kind is
-    ``not_json``, ``not_object`` or ``object``; canonical is the object
-    re-serialised with the last occurrence of every repeated key.
+    Returns ``(kind, dup_top, dup_context, canonical, repeated_keys)`` where
+    kind is ``not_json``, ``not_object`` or ``object``; canonical is the object
+    re-serialised with the last occurrence of every repeated key, and
+    repeated_keys lists the top-level keys that occur more than once.
     """
     if text is None:
-        return (None, None, None, None)
+        return (None, None, None, None, None)
     try:
         value = json.loads(text, object_pairs_hook=_object_pairs, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
-        return (NOT_JSON, False, False, None)
+        return (NOT_JSON, False, False, None, None)
     if not isinstance(value, dict):
-        return (NOT_OBJECT, False, False, None)
+        return (NOT_OBJECT, False, False, None, None)
     context = value.get("context")
     dup_context = isinstance(context, _JsonObject) and context.repeated
     try:
         canonical = json.dumps(value, ensure_ascii=False, allow_nan=False)
     except ValueError:
         canonical = None
-    return ("object", bool(getattr(value, "repeated", False)), bool(dup_context), canonical)
+    repeated = list(value.repeated_keys) if isinstance(value, _JsonObject) else []
+    return ("object", bool(repeated), bool(dup_context), canonical, repeated)
 
 
 @pandas_udf(_FALLBACK_SCHEMA)
 def _classify_batch(texts: pd.Series) -> pd.DataFrame:
-    rows = [classify_json_text(t) if isinstance(t, str) else (None, None, None, None) for t in texts]
-    return pd.DataFrame(rows, columns=["kind", "dup_top", "dup_context", "canonical"])
+    rows = [classify_json_text(t) if isinstance(t, str) else (None,) * 5 for t in texts]
+    return pd.DataFrame(
+        rows, columns=["kind", "dup_top", "dup_context", "canonical", "repeated_keys"]
+    )
+
+
+def materialize(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Compute ``columns`` once per row behind an optimizer barrier.
+
+    Filters on the result would otherwise be pushed below the projection that
+    computes them, with every expensive expression (JSON parsing, regular
+    expressions) inlined into the filter and evaluated again. A one-element
+    ``inline`` generator keeps predicates on its output above it.
+    """
+    rest = [c for c in df.columns if c not in columns]
+    return df.select(*rest, F.inline(F.array(F.struct(*columns))))
 
 
 def _json_ws_trimmed_starts_with_brace(text: Column) -> Column:
@@ -100,6 +135,7 @@ def decode_json_object(
     allow_duplicate_keys: bool,
     obj_col: str = "_obj",
     status_col: str = "_json_status",
+    repeated_col: str | None = None,
 ) -> DataFrame:
     """Add ``obj_col`` (VARIANT object or null) and ``status_col``.
 
@@ -107,7 +143,9 @@ def decode_json_object(
     ``not_object`` or, when ``allow_duplicate_keys`` is false and a key repeats
     at top level or inside ``context``, ``duplicate_key``. With
     ``allow_duplicate_keys`` the last occurrence of a repeated key wins.
-    A null text gives a null status and a null object.
+    A null text gives a null status and a null object. ``repeated_col``, when
+    given, receives the top-level keys that occur more than once (an empty
+    array for texts without repeats).
     """
     text = F.col(text_col)
     w1 = "_json_w1"
@@ -126,7 +164,7 @@ def decode_json_object(
     )
     # Only texts the strict parse refused reach Python; the rest pass a null.
     staged = staged.withColumn(
-        fb, F.when(F.col(w1).isNull() & text.isNotNull(), _classify_batch(text))
+        fb, _classify_batch(F.when(F.col(w1).isNull() & text.isNotNull(), text))
     )
     fb_kind = F.col(f"{fb}.kind")
     fb_dup = F.col(f"{fb}.dup_top") | F.col(f"{fb}.dup_context")
@@ -152,9 +190,16 @@ def decode_json_object(
         .when(F.col(w1).isNotNull(), fast_status)
         .otherwise(slow_status)
     )
-    return staged.withColumn(obj_col, F.coalesce(fast_obj, slow_obj)).withColumn(
-        status_col, status
-    ).drop(w1, w2, fb)
+    out = staged.withColumn(obj_col, F.coalesce(fast_obj, slow_obj)).withColumn(status_col, status)
+    if repeated_col is not None:
+        out = out.withColumn(
+            repeated_col,
+            F.when(F.col(w1).isNull(), F.col(f"{fb}.repeated_keys")).otherwise(
+                F.array().cast("array<string>")
+            ),
+        )
+    out = out.drop(w1, w2, fb)
+    return materialize(out, [obj_col, status_col] + ([repeated_col] if repeated_col else []))
 
 
 def _member(obj: Column, path: str) -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 from anomalog.functions.jsontext import (
     decode_json_object,
     integer_member,
+    materialize,
     string_member,
 )
 from anomalog.functions.timetext import event_time
@@ -63,7 +64,7 @@ MESSAGE_SCHEMA = StructType(
 )
 
 
-def parse_logs(df: DataFrame, text_col: str = "raw") -> DataFrame:
+def parse_logs(df: DataFrame, text_col: str = "raw", keep_record: bool = False) -> DataFrame:
     """Parse log text against the fixed record schema.
 
     Adds the columns of :data:`RECORD_COLUMNS`. Fields are taken by exact key;
@@ -71,7 +72,8 @@ def parse_logs(df: DataFrame, text_col: str = "raw") -> DataFrame:
     and ``bytes_sent`` (a JSON integer within 64 bits) come from ``context``
     when it is an object. ``reject_reason`` is ``not_json``, ``not_object``,
     ``duplicate_key`` (at top level or inside ``context``), ``no_timestamp``
-    or ``bad_timestamp``; it is null for a usable record.
+    or ``bad_timestamp``; it is null for a usable record. With ``keep_record``
+    the decoded object is kept as the VARIANT column ``record``.
     """
     decoded = decode_json_object(df, text_col, allow_duplicate_keys=False)
     obj = F.col("_obj")
@@ -92,7 +94,9 @@ def parse_logs(df: DataFrame, text_col: str = "raw") -> DataFrame:
         .when(F.col("ts_text").isNull(), F.lit(NO_TIMESTAMP))
         .when(F.col("event_time").isNull(), F.lit(BAD_TIMESTAMP))
     )
-    return fields.withColumn("reject_reason", reason).drop("_obj", "_json_status")
+    out = fields.withColumn("reject_reason", reason).drop("_json_status")
+    out = out.withColumnRenamed("_obj", "record") if keep_record else out.drop("_obj")
+    return materialize(out, list(RECORD_COLUMNS))
 
 
 def parse_log_lines(log_lines: DataFrame) -> DataFrame:

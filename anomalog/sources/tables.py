@@ -14,11 +14,29 @@ LOG_TABLES = (
     "detector_centers",
 )
 
+#: Tables small enough by design never to be spread out.
+SMALL_TABLES = ("detectors", "detector_centers")
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin an under-split input over the cluster's cores.
+
+    Log parsing is CPU-bound, so a landed file of one row group would be
+    parsed by a single task. A large input already has at least as many scan
+    splits as cores and is returned unchanged, without a shuffle.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one named table; Parquet gives column pruning and filter pushdown."""
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return df if name in SMALL_TABLES else spread(df)
