@@ -207,3 +207,25 @@ __all__ = [
     "latest_alert_versions",
     "peek_alerts",
 ]
+
+
+def index_alerts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index every alert into one folder per event day, echoing to the console."""
+    from anomalog.config import scratch_path
+    from anomalog.sources.sinks import echo_to_console, read_daily_index, write_daily_index
+
+    documents = index_documents(spark, data_dir)
+    path = scratch_path(spark, "alert-index")
+    write_daily_index(documents, path)
+    stored = read_daily_index(spark, path)
+    echo_to_console(stored)
+    return stored
+
+
+def echo_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indexed alert documents as copied to the console."""
+    from anomalog.sources.sinks import echo_to_console
+
+    documents = index_documents(spark, data_dir)
+    echo_to_console(documents)
+    return documents

@@ -65,6 +65,34 @@ log = logging.getLogger(__name__)
 
 DEFAULT_DETECTOR_ID = 1
 
+# Reference SQL (DuckDB) for the jobs below whose result plain SQL states exactly.
+
+#: Every stored detector with its usable threshold or the 3.5 fallback.
+LOAD_DETECTOR_SQL = r"""
+WITH parsed AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+             THEN TRY_CAST(t AS DOUBLE) END AS v
+    FROM (SELECT *, regexp_replace(threshold_text, '^\s+|\s+$', '', 'g') AS t FROM detectors)
+),
+centres AS (
+    SELECT detector_id, count(DISTINCT cluster_id) AS n FROM detector_centers GROUP BY detector_id
+)
+SELECT p.detector_id,
+       CAST(len(p.level_labels) AS INTEGER) AS n_levels,
+       CAST(coalesce(c.n, 0) AS INTEGER) AS n_centers,
+       CASE WHEN v IS NOT NULL AND isfinite(v) AND v >= 0 THEN v ELSE 3.5 END AS threshold,
+       CASE WHEN v IS NOT NULL AND isfinite(v) AND v >= 0 THEN 'file' ELSE 'fallback' END AS source
+FROM parsed p LEFT JOIN centres c ON p.detector_id = c.detector_id
+"""
+
+#: Centres of detector 1, one coordinate per column.
+CLUSTER_CENTERS_SQL = """
+SELECT DISTINCT cluster_id, center[1] AS c_level, center[2] AS c_count,
+       center[3] AS c_bytes, center[4] AS c_length
+FROM detector_centers WHERE detector_id = 1
+"""
+
 
 def stored_detector(
     spark: SparkSession,

@@ -31,6 +31,57 @@ from anomalog.sources.logs import parse_logs as parse_text
 from anomalog.sources.tables import load_table
 
 
+# Reference SQL (DuckDB) for the jobs below whose result plain SQL states exactly.
+_LABELS_CTE = r"""
+labels AS (
+    SELECT
+        CASE WHEN suffix(file_name, '_labels.txt')
+             THEN left(file_name, length(file_name) - 11) || '.jsonl'
+             ELSE file_name END AS log_file,
+        line_no,
+        CASE WHEN regexp_full_match(s, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+             THEN CAST(s AS DOUBLE) END AS label
+    FROM (SELECT *, regexp_replace(line, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS s FROM label_lines)
+)"""
+
+#: Sidecar lines as numeric labels keyed by log file and line.
+READ_LABELS_SQL = "WITH" + _LABELS_CTE + "\nSELECT log_file, line_no, label FROM labels"
+
+#: Dense ordinal of all log lines by file name, then line number.
+NUMBER_LINES_SQL = """
+SELECT file_name, line_no, row_number() OVER (ORDER BY file_name, line_no) AS ordinal
+FROM log_lines
+"""
+
+#: Log lines joined with their sidecar labels on file and line number.
+ATTACH_LABELS_SQL = "WITH" + _LABELS_CTE + """
+SELECT l.file_name, l.line_no, l.line, r.label
+FROM log_lines l JOIN labels r ON l.file_name = r.log_file AND l.line_no = r.line_no
+"""
+
+#: Per log file: distinct log lines, sidecar rows, unlabelled lines, alignment.
+LABEL_ALIGNMENT_SQL = "WITH" + _LABELS_CTE + """,
+lines AS (SELECT DISTINCT file_name, line_no FROM log_lines),
+per_log AS (
+    SELECT n.file_name, count(*) AS n_log, count(*) FILTER (WHERE r.label IS NULL) AS unlabelled
+    FROM lines n LEFT JOIN labels r ON r.log_file = n.file_name AND r.line_no = n.line_no
+    GROUP BY n.file_name
+),
+per_label AS (SELECT log_file AS file_name, count(*) AS n_label FROM labels GROUP BY log_file)
+SELECT coalesce(a.file_name, b.file_name) AS file_name,
+       coalesce(n_log, 0) AS n_log,
+       coalesce(n_label, 0) AS n_label,
+       coalesce(unlabelled, 0) AS unlabelled,
+       coalesce(n_log, 0) = coalesce(n_label, 0) AND coalesce(unlabelled, 0) = 0 AS aligned
+FROM per_log a FULL OUTER JOIN per_label b ON a.file_name = b.file_name
+"""
+
+#: One unkeyed message per stored line.
+REPLAY_LOGS_SQL = """
+SELECT CAST(NULL AS BLOB) AS key, encode(line) AS value FROM log_lines
+"""
+
+
 def _log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "log_lines")
 
@@ -179,3 +230,29 @@ __all__ = [
     "replay_messages",
     "export_labelled_lines",
 ]
+
+
+def export_labelled_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write labelled lines as label-free JSON lines plus an aligned sidecar.
+
+    The two files are written to a fresh folder below the checkpoint root and
+    checked for equal line counts; the rows returned are what was written.
+    """
+    from anomalog.config import checkpoint_root, scratch_path
+    from anomalog.sources.sinks import export_labelled_logs as write_pair
+
+    checkpoint_root(spark)
+    numbered = export_labelled_lines(spark, data_dir)
+    base = scratch_path(spark, "export")
+    write_pair(numbered, f"{base}/logs", f"{base}/labels")
+    return numbered
+
+
+def replay_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every stored line as an unkeyed message in a watched folder."""
+    from anomalog.config import scratch_path
+    from anomalog.sources.sinks import replay_to_folder
+
+    folder = scratch_path(spark, "replay")
+    replay_to_folder(replay_messages(_log_lines(spark, data_dir)), folder)
+    return spark.read.parquet(folder)
