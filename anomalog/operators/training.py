@@ -141,10 +141,12 @@ def fit_detector(
 ) -> tuple[Detector, DataFrame]:
     """Fit a detector on window groups; returns it and the persisted scaled groups.
 
-    The trainable group table is checkpointed (written under the shared
-    checkpoint folder) because every step reads it again; that also cuts the
-    lineage back to the raw logs, so a lost executor does not re-parse them.
+    The group table and the trainable groups are checkpointed (written under
+    the shared checkpoint folder) because every step reads them again; that
+    also cuts the lineage back to the raw logs, so a lost executor does not
+    re-parse them.
     """
+    groups = groups.checkpoint(eager=True)
     levels = level_order(groups)
     if not levels:
         raise ValueError("no group with a level to train on")

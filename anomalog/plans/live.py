@@ -44,11 +44,18 @@ log = logging.getLogger(__name__)
 SERVE_COLUMNS = ("window_start", "client_ip", "level", "log_count", "anomaly_score", "flagged", "key", "value")
 
 
-def topic_source(data_dir: str, name: str = "log_messages", max_per_trigger: int | None = None) -> MessageSource:
+def topic_source(data_dir: str, name: str = "log_messages", max_per_trigger: int | None = None,
+                 min_partitions: int | None = None) -> MessageSource:
     """The landed topic table as a streaming file source."""
     path = table_path(data_dir, name)
     folder, _, file_name = path.rpartition("/")
-    return MessageSource(path=folder, file_glob=file_name, max_per_trigger=max_per_trigger)
+    return MessageSource(path=folder, file_glob=file_name, max_per_trigger=max_per_trigger,
+                         min_partitions=min_partitions)
+
+
+def _topic(spark: SparkSession, data_dir: str) -> MessageSource:
+    # One landed file is one split; spread each micro-batch over the cores.
+    return topic_source(data_dir, min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def run_scoring_stream(
@@ -80,7 +87,7 @@ def run_scoring_stream(
 def _served(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
     detector = stored_detector(spark, data_dir, detector_id)
     base = scratch_path(spark, "serve")
-    run_scoring_stream(spark, topic_source(data_dir), detector, f"{base}/out", f"{base}/checkpoint")
+    run_scoring_stream(spark, _topic(spark, data_dir), detector, f"{base}/out", f"{base}/checkpoint")
     return last_versions(read_batches(spark, f"{base}/out"))
 
 
@@ -119,7 +126,7 @@ def write_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def emit_updates(spark: SparkSession, data_dir: str, mode: str = "update") -> DataFrame:
     """Live sliding groups as emitted in update (or append) mode."""
     base = scratch_path(spark, "updates")
-    groups = live_groups(read_message_stream(spark, topic_source(data_dir))).select(
+    groups = live_groups(read_message_stream(spark, _topic(spark, data_dir))).select(
         *GROUP_KEY, "log_count", "avg_bytes_transferred", "max_message_length"
     )
     run_to_end(start_query(groups, f"{base}/out", f"{base}/checkpoint", mode=mode), True)
@@ -128,7 +135,7 @@ def emit_updates(spark: SparkSession, data_dir: str, mode: str = "update") -> Da
 
 def stream_tumbling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     base = scratch_path(spark, "tumbling")
-    groups = live_tumbling_groups(read_message_stream(spark, topic_source(data_dir)))
+    groups = live_tumbling_groups(read_message_stream(spark, _topic(spark, data_dir)))
     run_to_end(start_query(groups, f"{base}/out", f"{base}/checkpoint"), True)
     return last_versions(read_batches(spark, f"{base}/out")).drop("batch_id")
 
@@ -140,7 +147,7 @@ def watermark_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     that were already closed are dropped and counted by Spark.
     """
     base = scratch_path(spark, "watermark")
-    groups = live_groups(read_message_stream(spark, topic_source(data_dir))).select(
+    groups = live_groups(read_message_stream(spark, _topic(spark, data_dir))).select(
         *GROUP_KEY, "window_end", "log_count"
     )
     run_to_end(start_query(groups, f"{base}/out", f"{base}/checkpoint", mode="append"), True)
@@ -150,7 +157,7 @@ def watermark_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic row delivered once by the stream, columns unchanged."""
     base = scratch_path(spark, "subscribe")
-    stream = read_message_stream(spark, topic_source(data_dir))
+    stream = read_message_stream(spark, _topic(spark, data_dir))
     run_to_end(start_query(stream, f"{base}/out", f"{base}/checkpoint", mode="append"), True)
     return read_batches(spark, f"{base}/out").select(
         "topic", "partition", "offset", "timestamp", "key", "value"
@@ -161,7 +168,7 @@ def upsert_alert_table(spark: SparkSession, data_dir: str, detector_id: int = DE
     """An alert table holding the current version of every window group."""
     detector = stored_detector(spark, data_dir, detector_id)
     base = scratch_path(spark, "alert-table")
-    scored = score_groups(live_groups(read_message_stream(spark, topic_source(data_dir))), detector)
+    scored = score_groups(live_groups(read_message_stream(spark, _topic(spark, data_dir))), detector)
     query = start_query(
         scored.select(*SERVE_COLUMNS), None, f"{base}/checkpoint", writer=upsert_writer(f"{base}/table")
     )
@@ -187,14 +194,14 @@ def run_stream(spark: SparkSession, data_dir: str, once: bool = False) -> DataFr
     """The scoring job run continuously until stopped (or once, when asked)."""
     detector = stored_detector(spark, data_dir)
     base = scratch_path(spark, "run")
-    run_scoring_stream(spark, topic_source(data_dir), detector, f"{base}/out", f"{base}/checkpoint", once=once)
+    run_scoring_stream(spark, _topic(spark, data_dir), detector, f"{base}/out", f"{base}/checkpoint", once=once)
     return last_versions(read_batches(spark, f"{base}/out")).select(*GROUP_KEY, "key", "value")
 
 
 def quarantine_bad_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected topic messages set aside by the stream, good ones passed on."""
     base = scratch_path(spark, "quarantine")
-    stream = read_message_stream(spark, topic_source(data_dir))
+    stream = read_message_stream(spark, _topic(spark, data_dir))
     query = start_query(
         stream, None, f"{base}/checkpoint", mode="append",
         writer=quarantine_writer(f"{base}/quarantine", f"{base}/good"),

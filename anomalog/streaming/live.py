@@ -76,7 +76,8 @@ def read_message_stream(spark: SparkSession, source: MessageSource) -> DataFrame
         reader = reader.option("pathGlobFilter", source.file_glob)
     if source.max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(source.max_per_trigger))
-    return reader.parquet(source.path)
+    stream = reader.parquet(source.path)
+    return stream.repartition(source.min_partitions) if source.min_partitions else stream
 
 
 def live_records(messages: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
