@@ -112,15 +112,15 @@ def batch_folder_writer(path: str, fmt: str = "parquet"):
     """foreachBatch function writing each micro-batch to ``path/batch_id=<n>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").format(fmt).save(
-            f"{path}/batch_id={batch_id}"
-        )
+        batch.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
 
     return write
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")
+    """All written micro-batches; the folder name gives each row its batch_id."""
+    frame = spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")
+    return frame.withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
 
 def last_versions(versions: DataFrame, key: tuple[str, ...] = GROUP_KEY) -> DataFrame:
