@@ -24,6 +24,7 @@ from anomalog.sources.logs import parse_messages
 from anomalog.sources.tables import load_table, table_path
 from anomalog.streaming.live import (
     MessageSource,
+    dropped_by_watermark,
     last_versions,
     late_rows,
     live_groups,
@@ -150,7 +151,8 @@ def watermark_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = live_groups(read_message_stream(spark, _topic(spark, data_dir))).select(
         *GROUP_KEY, "window_end", "log_count"
     )
-    run_to_end(start_query(groups, f"{base}/out", f"{base}/checkpoint", mode="append"), True)
+    query = run_to_end(start_query(groups, f"{base}/out", f"{base}/checkpoint", mode="append"), True)
+    log.info("rows dropped by the watermark: %d", dropped_by_watermark(query))
     return read_batches(spark, f"{base}/out").drop("batch_id")
 
 

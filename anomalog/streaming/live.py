@@ -166,10 +166,12 @@ def run_to_end(query: StreamingQuery, once: bool) -> StreamingQuery:
 
 
 def dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows the stateful operators dropped as too late, over recent micro-batches."""
     total = 0
     for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else []:
-            total += int(op.get("numRowsDroppedByWatermark", 0))
+        operators = progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators
+        for op in operators:
+            total += int(op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark)
     return total
 
 
