@@ -110,7 +110,7 @@ def test_decode_messages(spark):
     assert (got[3].json_string, got[3].status) == (None, "bad_utf8")
 
 
-def test_parse_matches_python_reference(spark, data_root):
+def test_parse_matches_plain_python(spark, data_root):
     """Every line of the odd table parsed as a plain Python reading would."""
     import json
 
