@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anomalog.llm import bpe, packing, token_files, warc
+from anomalog.llm import bpe, minhash, packing, quality, token_files, warc
 from anomalog.llm.storage import Tables, bound_batches, shared_folder
 from anomalog.llm.tokens import pack_ids, token_ids
 
@@ -61,3 +61,15 @@ def store_token_ids(spark: SparkSession, data_dir: str, tokenizer: str = BYTE_TO
     files = token_files.write_token_files(ordered.select("doc_id", ids.alias("ids")), folder, tables)
     return token_files.read_token_files(spark, files, folder).select(
         "doc_id", "start", token_count("ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-equal documents by shingles of four words; the smallest doc_id of a group is kept."""
+    found = minhash.near_duplicates(spark, read(spark, data_dir, "documents"), size=4)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of each document, and whether it is kept."""
+    measured = read(spark, data_dir, "documents").select("doc_id", quality.judge("text", cleaned=False).alias("found"))
+    return measured.select("doc_id", "found.*").drop("cleaned")
