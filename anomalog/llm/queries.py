@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anomalog.llm import bpe, minhash, packing, quality, token_files, warc
+from anomalog.llm import bpe, minhash, packing, quality, token_files, toxicity, warc
 from anomalog.llm.storage import Tables, bound_batches, shared_folder
 from anomalog.llm.tokens import pack_ids, token_ids
 
@@ -73,3 +73,20 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of each document, and whether it is kept."""
     measured = read(spark, data_dir, "documents").select("doc_id", quality.judge("text", cleaned=False).alias("found"))
     return measured.select("doc_id", "found.*").drop("cleaned")
+
+
+def held_out(doc_id: str = "doc_id", folds: int = 5) -> F.Column:
+    """A fifth of all documents, fixed by their ids, that no model is fitted on."""
+    return F.crc32(F.col(doc_id).cast("string")) % folds == 0
+
+
+def fit_toxicity(spark: SparkSession, data_dir: str) -> toxicity.Scorer:
+    labels = read(spark, data_dir, "labels").where(~held_out())
+    return toxicity.fit(read(spark, data_dir, "documents"), labels)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a classifier fitted on labels outside the held-out fifth."""
+    scored = read(spark, data_dir, "documents").select(
+        "doc_id", held_out().alias("held_out"), toxicity.score(fit_toxicity(spark, data_dir), "text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
