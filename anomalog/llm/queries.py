@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anomalog.llm import bpe, minhash, packing, quality, token_files, toxicity, warc
+from anomalog.llm import bpe, minhash, packing, quality, repeats, token_files, toxicity, warc
 from anomalog.llm.storage import Tables, bound_batches, shared_folder
 from anomalog.llm.tokens import pack_ids, token_ids
 
@@ -90,3 +90,10 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = read(spark, data_dir, "documents").select(
         "doc_id", held_out().alias("held_out"), toxicity.score(fit_toxicity(spark, data_dir), "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that occur elsewhere too."""
+    trimmed = repeats.remove_repeats(spark, read(spark, data_dir, "documents").select("doc_id", "text"))
+    return trimmed.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans",
+                          F.sha2("kept", 256).alias("kept_sha256"))
