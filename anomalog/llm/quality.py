@@ -87,4 +87,5 @@ def judge(text: Column | str, cleaned: bool = True) -> Column:
         rows = (measure(one.as_py()) for one in texts)
         return pa.array([row if cleaned else row | {"cleaned": None} for row in rows], kind)
 
-    return measures(text)
+    # else a filter on the verdict would measure each text twice
+    return measures.asNondeterministic()(text)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anomalog.llm import bpe, minhash, packing, quality, repeats, token_files, toxicity, warc
+from anomalog.llm import bpe, licenses, minhash, packing, quality, repeats, token_files, toxicity, warc
 from anomalog.llm.storage import Tables, bound_batches, shared_folder
 from anomalog.llm.tokens import pack_ids, token_ids
 
@@ -97,3 +97,8 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     trimmed = repeats.remove_repeats(spark, read(spark, data_dir, "documents").select("doc_id", "text"))
     return trimmed.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), "n_spans",
                           F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in each document, with coverage and place."""
+    return licenses.scan_documents(read(spark, data_dir, "documents"))
