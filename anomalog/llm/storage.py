@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 #: Rows are handed to Python in batches of at most so many bytes and rows, since texts can be very long.
-BATCH_BYTES, BATCH_ROWS = 32 * 1024 * 1024, 4000
+BATCH_BYTES, BATCH_ROWS = 8 * 1024 * 1024, 1000
 
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: Pieces that one worker remembers, a few hundred bytes each.
-REMEMBERED = 700_000
+REMEMBERED = 350_000
 #: A space that starts a new piece.
 PIECE_START = re.compile(r"(?= \S)")
 #: Characters for which Python's and the library's character classes and case rules agree.
@@ -86,7 +86,7 @@ class LibraryEncoder:
 
     def _word(self, word: str) -> bytes:
         shown = word.encode().decode("latin-1").translate(self.table)
-        return pack_ids(token.id for token in self.model.tokenize(shown))
+        return pack_ids([token.id for token in self.model.tokenize(shown)])
 
     def _piece(self, piece: str) -> bytes:
         """A piece with the space before it."""
@@ -100,6 +100,14 @@ class LibraryEncoder:
             words = self.BARE_WORDS.findall(unicodedata.normalize("NFC", piece).lower())
         return b"".join(map(self.words.__getitem__, words))
 
+    def _first(self, piece: str) -> bytes:
+        """The piece that no space precedes."""
+        if not self.spaced and piece and not piece.isspace():
+            return self.cache[piece]
+        if self.spaced and PLAIN.fullmatch(piece) and not SPECIAL.search(piece):
+            return b"".join(map(self.words.__getitem__, self.SPACED_WORDS.findall(piece)))
+        return self._whole(piece)
+
     def _whole(self, text: str) -> bytes:
         return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
@@ -108,10 +116,10 @@ class LibraryEncoder:
             return b""
         first, *rest = text.split(" ")
         try:
-            return self._whole(first) + b"".join(map(self.cache.__getitem__, rest))
+            return self._first(first) + b"".join(map(self.cache.__getitem__, rest))
         except BlankPiece:
             first, *rest = PIECE_START.split(text)
-            return self._whole(first) + b"".join(self.cache[piece[1:]] for piece in rest)
+            return self._first(first) + b"".join(self.cache[piece[1:]] for piece in rest)
 
 
 @lru_cache(maxsize=4)
