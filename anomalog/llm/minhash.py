@@ -1,15 +1,16 @@
 """Near-duplicate documents by b-bit MinHash, confirmed on full shingle sets.
 
-Of each minimum only the low bits are kept, packed into a short sketch. The
-minima also give band keys, and texts that share one are candidates. In a
-bucket, sketches are compared by bit counts, corrected for chance matches;
-what looks similar enough is confirmed on the full sets.
+Minima of several hash functions give band keys, and texts that share a key are
+candidates. For the sketch, hashes are dealt into bins by their high bits, and
+of each bin's minimum only the low bits are kept. In a bucket, sketches are
+compared by bit counts, corrected for chance matches; what looks similar enough
+is confirmed on the full sets.
 
 Texts with equal sets form one class from the start, so thousands of copies
-cost as much as one. Large buckets are split. First each text is tried with
-its most similar partner only, which joins most groups. Then all similar
-pairs whose texts are still apart are confirmed, so no link is lost and no
-bucket is written out as pairs.
+cost as much as one. Large buckets are split. At first each text is tried with
+its most similar partner outside its component only, which joins most groups.
+Then all similar pairs whose texts are still apart are confirmed, so no link is
+lost and no bucket is written out as pairs.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ from anomalog.llm.components import components
 from anomalog.llm.storage import Tables
 
 #: 32 bands of 4 minima miss a pair of similarity 0.8 once in 20 million.
-BANDS, ROWS, BITS = 32, 4, 4
+BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
+#: A sketch has so many bins of four bits: 0 for an empty one, else one of 15 values.
+BINS, VALUES = 256, 15
 #: Texts of a bucket that one group compares at most.
 BLOCK = 2000
 #: Sketches may fall short of the true similarity by four standard deviations.
@@ -56,19 +59,46 @@ def minima(found: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def pack_sketch(lowest: np.ndarray) -> bytes:
-    """The low four bits of each minimum, two to a byte."""
-    low = (lowest & np.uint32(15)).astype(np.uint8)
+def pack_sketch(found: np.ndarray) -> bytes:
+    """The low bits of the least hash in each bin, two bins to a byte; `found` is sorted."""
+    bins = (found >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
+    first = np.flatnonzero(np.diff(bins, prepend=-1))
+    low = np.zeros(BINS, np.uint8)
+    low[bins[first]] = found[first] % np.uint64(VALUES) + np.uint64(1)
     return (low[::2] | low[1::2] << 4).tobytes()
 
 
-def similarity(one: np.ndarray, many: np.ndarray) -> np.ndarray:
-    """Estimated Jaccard similarity of one sketch to many, from counts of equal minima less chance matches."""
-    differ = one ^ many
-    differ |= differ >> np.uint64(2)
-    differ |= differ >> np.uint64(1)
-    equal = 1 - np.bitwise_count(differ & LANES).sum(axis=1) / HASHES
-    return (equal - 2.0**-BITS) / (1 - 2.0**-BITS)
+def lanes(packed: np.ndarray) -> np.ndarray:
+    """One bit for each bin that is not zero."""
+    packed = packed | packed >> np.uint64(2)
+    return (packed | packed >> np.uint64(1)) & LANES
+
+
+def count(bits: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bits).sum(axis=0, dtype=np.uint16).astype(np.float64)
+
+
+def similarity(sketches: np.ndarray, filled: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Estimated Jaccard similarity of sketch n to all, and how many bins each estimate rests on.
+
+    It is the share of equal minima, less chance matches, in the bins that
+    either fills. Each sketch is a column; `filled` are their lanes.
+    """
+    both = filled & filled[:, n:n + 1]
+    shared, sizes = count(both), count(filled)
+    used = sizes + sizes[n] - shared
+    equal = shared - count(lanes(sketches ^ sketches[:, n:n + 1]) & both)
+    return (equal - shared / VALUES) / (1 - 1 / VALUES) / used, used
+
+
+def shortfall(threshold: float, used: np.ndarray, union: np.ndarray) -> np.ndarray:
+    """How far an estimate may fall below a true similarity of `threshold`.
+
+    Bins sample the union without putting back, so short texts are known
+    almost exactly; chance matches and one odd bin come on top.
+    """
+    sampled = threshold * (1 - threshold) * np.maximum(1 / used - 1 / union, 0)
+    return SLACK * np.sqrt(sampled + (1 - threshold) / (VALUES - 1) / used) + 1 / used
 
 
 def sketch(documents: DataFrame, size: int) -> DataFrame:
@@ -86,7 +116,7 @@ def sketch(documents: DataFrame, size: int) -> DataFrame:
                 bands = hashing.mix(lowest.astype(np.uint64)).reshape(BANDS, ROWS) * hashing.powers(ROWS)[0]
                 keys = hashing.mix(bands.sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
                 found.append((doc_id, len(own), hashlib.blake2b(own.tobytes(), digest_size=16).digest(),
-                              keys.view(np.int64), pack_sketch(lowest)))
+                              keys.view(np.int64), pack_sketch(own)))
             kinds = pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()
             columns = zip(*found) if found else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(list(column), kind) for column, kind in zip(columns, kinds)],
@@ -118,24 +148,23 @@ def candidate_pairs(members: DataFrame, threshold: float, best_only: bool) -> Da
     `members` has bucket, block, doc_id, component, asks, n_shingles, sketch.
     Only texts that ask are compared with the rest of their block.
     """
-    least = threshold - SLACK * (threshold * (1 - threshold) / HASHES) ** 0.5
-
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for group in groups(batches, 2):
             if group.num_rows < 2:
                 continue
             ids, labels, asks, sizes = (group.column(n).to_numpy(zero_copy_only=False) for n in range(2, 6))
-            packed = np.frombuffer(b"".join(group.column(6).to_pylist()), np.uint64).reshape(len(ids), -1)
+            sketches = np.ascontiguousarray(np.frombuffer(b"".join(group.column(6).to_pylist()), np.uint64).reshape(len(ids), -1).T)
+            filled = lanes(sketches)
             for n in np.flatnonzero(asks).tolist():
                 fits = (labels != labels[n]) & (np.minimum(sizes, sizes[n]) >= threshold * np.maximum(sizes, sizes[n]) - 1e-6)
-                others = np.flatnonzero(fits)
-                if not len(others):
+                if not fits.any():
                     continue
-                likeness = similarity(packed[n], packed[others])
-                others = others[likeness >= least]
+                likeness, used = similarity(sketches, filled, n)
+                fits &= likeness >= threshold - shortfall(threshold, used, (sizes + sizes[n]) / (1 + threshold))
+                others = np.flatnonzero(fits)
                 if best_only and len(others):
-                    others = others[[int(np.argmax(likeness[likeness >= least]))]]
+                    others = others[[int(np.argmax(likeness[others]))]]
                 found.append(np.column_stack([np.minimum(ids[others], ids[n]), np.maximum(ids[others], ids[n])]))
             if len(found) >= 2000:
                 yield batch_of(np.unique(np.concatenate(found), axis=0))
@@ -203,17 +232,30 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, size: int = 5, pe
     links = tables.save(confirm(tables.save(candidate_pairs(single, percent / 100, best_only=True)), sets, percent))
     labels = components(links, tables)
 
-    # what is still apart: all texts outside a bucket's largest component ask in every block of it
-    known = tables.save(members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                        .withColumn("component", F.coalesce("component", "doc_id")))
-    parts = known.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    largest = tables.save(parts.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("parts"))
-                          .where("parts > 1").select("bucket", F.col("top.component").alias("top")))
-    apart = known.join(largest, "bucket").withColumn("minor", F.col("component") != F.col("top"))
-    everywhere = F.when(F.col("minor"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own_block))
-    spread = apart.withColumn("block", F.explode(everywhere)).withColumn("asks", F.col("minor"))
-    more = confirm(tables.save(candidate_pairs(spread, percent / 100, best_only=False)), sets, percent)
-    labels = components(links.union(tables.save(more)), tables)
+    def still_apart() -> DataFrame:
+        """Buckets with more than one component; all texts outside the largest one ask in every block."""
+        known = tables.save(members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                            .withColumn("component", F.coalesce("component", "doc_id")))
+        parts = known.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+        largest = tables.save(parts.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("parts"))
+                              .where("parts > 1").select("bucket", F.col("top.component").alias("top")))
+        apart = known.join(largest, "bucket").withColumn("minor", F.col("component") != F.col("top"))
+        everywhere = F.when(F.col("minor"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own_block))
+        return apart.withColumn("block", F.explode(everywhere)).withColumn("asks", F.col("minor"))
+
+    # components grow by their texts' best partners outside; when none is confirmed, all other pairs are tried
+    apart, best_only = still_apart(), True
+    while True:
+        more = tables.save(confirm(tables.save(candidate_pairs(apart, percent / 100, best_only)), sets, percent))
+        found = not more.isEmpty()
+        if found:
+            links = links.union(more)
+            labels = components(links, tables)
+        if not best_only:
+            break
+        if found:
+            apart = still_apart()
+        best_only = found
 
     joined = classes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = tables.save(joined.select("digest", F.coalesce("component", "doc_id").alias("component")))
