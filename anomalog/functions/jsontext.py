@@ -15,7 +15,7 @@ which together prove that ``text`` is one complete value and nothing more.
 Rows the strict parse rejects are rare (broken lines, repeated keys). Only
 those are sent, as Arrow batches, to a small Python classifier that tells a
 repeated key from broken text and rebuilds the object with the last
-occurrence of each key. All other rows never leave the JVM.
+occurrence of each key. For all other rows Python gets a null.
 """
 
 from __future__ import annotations
@@ -97,10 +97,11 @@ def classify_json_text(text: str | None) -> tuple:
     context = value.get("context")
     dup_context = isinstance(context, _JsonObject) and context.repeated
     try:
-        canonical = json.dumps(value, ensure_ascii=False, allow_nan=False)
+        # escaped, since a lone surrogate has no UTF-8 form that could leave this process
+        canonical = json.dumps(value, allow_nan=False)
     except ValueError:
         canonical = None
-    repeated = list(value.repeated_keys) if isinstance(value, _JsonObject) else []
+    repeated = [key.encode("utf-8", "replace").decode() for key in value.repeated_keys]
     return ("object", bool(repeated), bool(dup_context), canonical, repeated)
 
 

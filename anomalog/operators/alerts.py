@@ -20,14 +20,14 @@ DEFAULT_INDEX_PREFIX = "applogs-alerts-"
 
 
 # ---- the published value -----------------------------------------------------
-def alert_value(record_text: Column, score: Column) -> Column:
-    """The record as a JSON object with ``anomaly_score`` set to the score.
+def alert_value(record: Column, score: Column) -> Column:
+    """The decoded record (VARIANT) as a JSON object with ``anomaly_score`` set to the score.
 
     Built structurally: every member is kept (unknown and nested ones too), an
     existing ``anomaly_score`` is replaced rather than duplicated, and trailing
     white space in the record cannot break the output. Null score, null value.
     """
-    members = F.try_parse_json(record_text).cast("map<string,variant>")
+    members = record.cast("map<string,variant>")
     kept = F.map_filter(members, lambda k, v: k != F.lit("anomaly_score"))
     scored = F.map_concat(kept, F.create_map(F.lit("anomaly_score"), score.cast("variant")))
     return F.when(score.isNotNull(), F.to_json(scored))

@@ -209,7 +209,6 @@ def load_stored_detector(
         .select("cluster_id", "center")
         .dropDuplicates(["cluster_id"])
         .orderBy("cluster_id")
-        .limit(1000)
         .collect()
     )
     if not center_rows:

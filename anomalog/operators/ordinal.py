@@ -10,8 +10,8 @@ partition, and numbered in two passes:
 2. each row's position inside its partition plus the counts of all earlier
    partitions.
 
-Both passes read the same range exchange, which Spark reuses, so partition
-contents are identical in the two.
+The sorted rows are checkpointed once and both passes read that copy, so a
+row's partition and position are the same in the two however Spark plans them.
 """
 
 from __future__ import annotations
@@ -19,8 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Upper bound on the number of range partitions; keeps the offset table small.
-MAX_RANGE_PARTITIONS = 100_000
+from anomalog.config import checkpoint_root
 
 
 def dense_ordinal(
@@ -31,14 +30,14 @@ def dense_ordinal(
 ) -> DataFrame:
     """Number all rows from 1 in ``order`` (ties numbered consecutively)."""
     spark = df.sparkSession
-    if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    num_partitions = max(1, min(num_partitions, MAX_RANGE_PARTITIONS))
+    checkpoint_root(spark)
+    parts = [num_partitions] if num_partitions else []
     ranged = (
-        df.repartitionByRange(num_partitions, *order)
+        df.repartitionByRange(*parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row_id", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     sizes = ranged.groupBy("_part").agg(
         F.min("_row_id").alias("_first_id"), F.count("*").alias("_n")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from anomalog.config import checkpoint_root, scratch_path
@@ -171,49 +171,49 @@ def save_detector(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT
 
 
 # ---- scoring ------------------------------------------------------------------------------
-def score_tumbling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tumbling group scored with stored detector 1."""
-    return scored_file_groups(spark, data_dir).select(
+def score_tumbling_groups(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
+    """Every tumbling group scored with a stored detector."""
+    return scored_file_groups(spark, data_dir, detector_id).select(
         "window_start", "window_end", "client_ip", "level", "log_count",
         "avg_bytes_transferred", "max_message_length", "cluster_id", "anomaly_score", "flagged",
     )
 
 
-def abnormal_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+def abnormal_clients(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
     """Which clients behaved abnormally, in which ten seconds, and by how much."""
-    flagged = scored_file_groups(spark, data_dir).filter(F.col("flagged") == 1.0)
+    flagged = scored_file_groups(spark, data_dir, detector_id).filter(F.col("flagged") == 1.0)
     return flagged.select(*GROUP_KEY, "log_count", "anomaly_score")
 
 
-def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    detector = stored_detector(spark, data_dir)
+def assemble_features(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
+    detector = stored_detector(spark, data_dir, detector_id)
     groups = file_groups(spark, data_dir).filter(detector.knows_level(F.col("level")))
     return groups.select(*GROUP_KEY, detector.raw_feature_array().alias("raw_features"))
 
 
-def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = scored_file_groups(spark, data_dir)
+def assign_clusters(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
+    scored = scored_file_groups(spark, data_dir, detector_id)
     return scored.filter(F.col("cluster_id").isNotNull()).select(*GROUP_KEY, "cluster_id")
 
 
-def centroid_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = scored_file_groups(spark, data_dir)
+def centroid_distance(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
+    scored = scored_file_groups(spark, data_dir, detector_id)
     return scored.filter(F.col("cluster_id").isNotNull()).select(
         *GROUP_KEY, "cluster_id", F.col("anomaly_score").alias("distance")
     )
 
 
-def flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    detector = stored_detector(spark, data_dir)
+def flag_anomalies(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
+    detector = stored_detector(spark, data_dir, detector_id)
     scored = detector.score(file_groups(spark, data_dir))
     return scored.select(
         *GROUP_KEY, "anomaly_score", F.lit(float(detector.threshold)).alias("threshold"), "flagged"
     )
 
 
-def unscored_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def unscored_groups(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
     """Groups a detector cannot score, and why."""
-    detector = stored_detector(spark, data_dir)
+    detector = stored_detector(spark, data_dir, detector_id)
     groups = file_groups(spark, data_dir)
     known = detector.knows_level(F.col("level"))
     reason = F.when(~known, F.lit("unseen_level")).when(
@@ -247,38 +247,62 @@ def compare_detectors(spark: SparkSession, data_dir: str, old_id: int = 1, new_i
 
 
 # ---- calibration and evaluation -----------------------------------------------------------
-def calibrate_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    n, threshold = calibrate(scored_training_groups(spark, data_dir), DEFAULT_QUANTILE, DEFAULT_REL_ERROR)
+def calibrate_threshold(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID,
+                        q: float = DEFAULT_QUANTILE, rel_error: float = DEFAULT_REL_ERROR) -> DataFrame:
+    n, threshold = calibrate(scored_training_groups(spark, data_dir, detector_id), q, rel_error)
     return spark.createDataFrame([(n, threshold)], "n bigint, threshold double")
 
 
-def calibrate_threshold_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    n, threshold = calibrate(scored_training_groups(spark, data_dir), DEFAULT_QUANTILE, 0.0)
-    return spark.createDataFrame([(n, threshold)], "n bigint, threshold double")
+def calibrate_threshold_exact(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID,
+                              q: float = DEFAULT_QUANTILE) -> DataFrame:
+    return calibrate_threshold(spark, data_dir, detector_id, q, rel_error=0.0)
+
 
+def _evaluated(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
+    return evaluated_groups(scored_training_groups(spark, data_dir, detector_id))
 
-def _evaluated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluated_groups(scored_training_groups(spark, data_dir))
 
+def confusion_counts(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
+    return confusion(_evaluated(spark, data_dir, detector_id))
 
-def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return confusion(_evaluated(spark, data_dir))
 
+def accuracy(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
+    return accuracy_of(confusion(_evaluated(spark, data_dir, detector_id)))
 
-def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accuracy_of(confusion(_evaluated(spark, data_dir)))
 
+def weighted_f1(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
+    return weighted_f1_of(confusion(_evaluated(spark, data_dir, detector_id)))
 
-def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weighted_f1_of(confusion(_evaluated(spark, data_dir)))
 
+def evaluate_detector(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
+    return evaluate(_evaluated(spark, data_dir, detector_id))
 
-def evaluate_detector(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluate(_evaluated(spark, data_dir))
 
+def cluster_profile(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
+    return profile_clusters(scored_training_groups(spark, data_dir, detector_id))
 
-def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile_clusters(scored_training_groups(spark, data_dir))
+
+def client_anomaly_history(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
+    """Per client and UTC day: windows seen, flagged and under attack, and flagged days so far.
+
+    A client can have one group per level in a window; each window counts once.
+    The running count of days goes over one row per client and day.
+    """
+    groups = scored_training_groups(spark, data_dir, detector_id).filter(F.col("level").isNotNull())
+    flagged = F.coalesce(F.col("flagged") == 1.0, F.lit(False))
+    windows = groups.groupBy("client_ip", "window_start").agg(
+        F.max(flagged).alias("is_flagged"),
+        F.max(flagged & F.coalesce(F.col("is_anomaly") == 1.0, F.lit(False))).alias("is_attack"),
+        F.max("anomaly_score").alias("score"),
+    )
+    days = windows.groupBy("client_ip", F.to_date("window_start").alias("day")).agg(
+        F.count("*").alias("windows"),
+        F.count_if("is_flagged").alias("flagged_windows"),
+        F.count_if("is_attack").alias("attack_windows"),
+        F.max("score").alias("peak_score"),
+    )
+    so_far = Window.partitionBy("client_ip").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("flagged_days", F.count_if(F.col("flagged_windows") > 0).over(so_far))
 
 
 # ---- training ---------------------------------------------------------------------------------
@@ -331,15 +355,16 @@ def train(
 ) -> tuple[Detector, DataFrame]:
     """The training job: align labels, fit, evaluate in-sample and save.
 
-    File pairs whose line counts differ are reported in the log; the model
-    folder is overwritten and the threshold written beside it.
+    File pairs whose line counts differ are listed in the table ``misaligned``
+    beside the model, and counted in the log; what was stored is overwritten.
     """
     checkpoint_root(spark)
     labels = read_labels(label_lines)
     misaligned = label_alignment(log_lines, labels).filter(~F.col("aligned"))
-    for row in misaligned.limit(100).collect():
-        log.warning("log and sidecar do not line up: %s (%s log lines, %s labels, %s unlabelled)",
-                    row.file_name, row.n_log, row.n_label, row.unlabelled)
+    misaligned.write.mode("overwrite").parquet(f"{model_path}/misaligned")
+    pairs = spark.read.parquet(f"{model_path}/misaligned").count()
+    if pairs:
+        log.warning("%s pairs of log and sidecar do not line up, see %s/misaligned", pairs, model_path)
     from anomalog.operators.labels import attach_labels as join_labels
     from anomalog.operators.labels import labelled_records
     from anomalog.operators.features import tumbling_features, usable_records

@@ -19,9 +19,8 @@ from anomalog.operators.alerts import gate_alerts as gate
 from anomalog.operators.features import GROUP_KEY
 from anomalog.operators.metrics import volume_reduction as reduction_of
 from anomalog.plans.detection import DEFAULT_DETECTOR_ID, stored_detector
-from anomalog.plans.logs import quarantined_messages
 from anomalog.sources.logs import parse_messages
-from anomalog.sources.tables import load_table, table_path
+from anomalog.sources.tables import is_folder, load_table, table_path
 from anomalog.streaming.live import (
     MessageSource,
     dropped_by_watermark,
@@ -45,18 +44,18 @@ log = logging.getLogger(__name__)
 SERVE_COLUMNS = ("window_start", "client_ip", "level", "log_count", "anomaly_score", "flagged", "key", "value")
 
 
-def topic_source(data_dir: str, name: str = "log_messages", max_per_trigger: int | None = None,
+def topic_source(spark: SparkSession, data_dir: str, name: str = "log_messages", max_per_trigger: int | None = None,
                  min_partitions: int | None = None) -> MessageSource:
-    """The landed topic table as a streaming file source."""
+    """The landed topic table, one file or a folder of part files, as a streaming file source."""
     path = table_path(data_dir, name)
-    folder, _, file_name = path.rpartition("/")
+    folder, _, file_name = (path, "/", "*.parquet") if is_folder(spark, path) else path.rpartition("/")
     return MessageSource(path=folder, file_glob=file_name, max_per_trigger=max_per_trigger,
                          min_partitions=min_partitions)
 
 
 def _topic(spark: SparkSession, data_dir: str) -> MessageSource:
     # One landed file is one split; spread each micro-batch over the cores.
-    return topic_source(data_dir, min_partitions=spark.sparkContext.defaultParallelism)
+    return topic_source(spark, data_dir, min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def run_scoring_stream(
@@ -92,30 +91,32 @@ def _served(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETEC
     return last_versions(read_batches(spark, f"{base}/out"))
 
 
-def serve_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_alert_stream(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
     """Score live traffic and publish every scored group, as a drained stream."""
-    return _served(spark, data_dir).select(*SERVE_COLUMNS)
+    return _served(spark, data_dir, detector_id).select(*SERVE_COLUMNS)
 
 
-def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _served(spark, data_dir).select(
+def score_stream(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
+    return _served(spark, data_dir, detector_id).select(
         "window_start", "client_ip", "level", "log_count", "cluster_id", "anomaly_score", "flagged"
     )
 
 
-def alert_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _served(spark, data_dir).select(*GROUP_KEY, "key", "value")
+def alert_payload(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
+    return _served(spark, data_dir, detector_id).select(*GROUP_KEY, "key", "value")
 
 
-def gate_alerts(spark: SparkSession, data_dir: str, forward_all: bool = False) -> DataFrame:
+def gate_alerts(spark: SparkSession, data_dir: str, forward_all: bool = False,
+                detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
     """Only flagged groups are published unless ``forward_all``."""
-    return gate(serve_alert_stream(spark, data_dir), forward_all)
+    return gate(serve_alert_stream(spark, data_dir, detector_id), forward_all)
 
 
-def volume_reduction(spark: SparkSession, data_dir: str, forward_all: bool = False) -> DataFrame:
+def volume_reduction(spark: SparkSession, data_dir: str, forward_all: bool = False,
+                     detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
     """One minus alerts forwarded over log messages ingested."""
     ingested = load_table(spark, data_dir, "log_messages")
-    return reduction_of(ingested, gate_alerts(spark, data_dir, forward_all))
+    return reduction_of(ingested, gate_alerts(spark, data_dir, forward_all, detector_id))
 
 
 def write_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,6 +193,12 @@ def resume_scoring(spark: SparkSession, source: MessageSource, detector, base: s
     )
 
 
+def resume_stream(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
+    """The scoring job stopped after its first micro-batch and resumed; each file of the topic is one micro-batch."""
+    source = topic_source(spark, data_dir, max_per_trigger=1, min_partitions=spark.sparkContext.defaultParallelism)
+    return resume_scoring(spark, source, stored_detector(spark, data_dir, detector_id), scratch_path(spark, "resume"))
+
+
 def run_stream(spark: SparkSession, data_dir: str, once: bool = False) -> DataFrame:
     """The scoring job run continuously until stopped (or once, when asked)."""
     detector = stored_detector(spark, data_dir)
@@ -212,14 +219,9 @@ def quarantine_bad_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, f"{base}/quarantine").drop("batch_id")
 
 
-def quarantine_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same split computed on the table at rest."""
-    return quarantined_messages(load_table(spark, data_dir, "log_messages"))
-
-
-def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_rows_report(spark: SparkSession, data_dir: str, delay_seconds: float = 60.0) -> DataFrame:
     """Records a one-minute watermark would drop, with the watermark they met."""
     records = parse_messages(load_table(spark, data_dir, "log_messages")).filter(
         F.col("reject_reason").isNull()
     )
-    return late_rows(records.select("partition", "offset", "arrival", "event_time"), 60.0)
+    return late_rows(records.select("partition", "offset", "arrival", "event_time"), delay_seconds)

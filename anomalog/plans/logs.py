@@ -244,8 +244,7 @@ def export_labelled_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_root(spark)
     numbered = export_labelled_lines(spark, data_dir)
     base = scratch_path(spark, "export")
-    write_pair(numbered, f"{base}/logs", f"{base}/labels")
-    return numbered
+    return write_pair(numbered, f"{base}/logs", f"{base}/labels")
 
 
 def replay_logs(spark: SparkSession, data_dir: str) -> DataFrame:

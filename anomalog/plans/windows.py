@@ -45,9 +45,9 @@ def topic_groups(
 
 
 # ---- named jobs ----------------------------------------------------------------------------
-def tumbling_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """10 s features per client and level over the log files."""
-    return file_groups(spark, data_dir)
+def tumbling_features(spark: SparkSession, data_dir: str, size: str = WINDOW_SIZE) -> DataFrame:
+    """Features per client and level and window over the log files."""
+    return file_groups(spark, data_dir, size)
 
 
 def group_log_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +71,9 @@ def window_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_groups(spark, data_dir).select(*GROUP_KEY, "is_anomaly")
 
 
-def sliding_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """10 s / 5 s sliding features of the live topic, with record and key."""
-    return topic_groups(spark, data_dir)
+def sliding_features(spark: SparkSession, data_dir: str, size: str = WINDOW_SIZE, slide_by: str = WINDOW_SLIDE) -> DataFrame:
+    """Sliding features of the live topic, with record and key."""
+    return topic_groups(spark, data_dir, size, slide_by)
 
 
 def representative_record(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, on whatever file system it lies."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(found)
+    return status.isDirectory()
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin an under-split input over the cluster's cores.
 

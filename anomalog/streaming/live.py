@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from anomalog.config import WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE
+from anomalog.config import WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE, checkpoint_root
+from anomalog.functions.jsontext import decode_json_object
 from anomalog.operators.alerts import alert_value
 from anomalog.operators.detector import Detector
 from anomalog.operators.features import sliding_features, tumbling_features, usable_records
@@ -101,10 +102,10 @@ def live_tumbling_groups(messages: DataFrame, size: str = WINDOW_SIZE,
 
 def score_groups(groups: DataFrame, detector: Detector) -> DataFrame:
     """Stateless scoring after the aggregate: cluster, score, flag, key and value."""
-    scored = detector.score(groups)
+    scored = decode_json_object(detector.score(groups), "json_string", allow_duplicate_keys=True, obj_col="_record")
     return scored.withColumn("key", F.col("ts_text")).withColumn(
-        "value", alert_value(F.col("json_string"), F.col("anomaly_score"))
-    )
+        "value", alert_value(F.col("_record"), F.col("anomaly_score"))
+    ).drop("_record", "_json_status")
 
 
 # ---- sinks -----------------------------------------------------------------------------------
@@ -146,8 +147,13 @@ def kafka_alert_writer(frame: DataFrame, servers: str, topic: str, checkpoint: s
 
 def start_query(frame: DataFrame, sink_path: str, checkpoint: str, *, mode: str = "update",
                 once: bool = True, writer=None) -> StreamingQuery:
-    """Start a query writing micro-batches to a table folder (or a custom writer)."""
+    """Start a query writing micro-batches to a table folder (or a custom writer).
+
+    An empty batch -1 is written first, so that the sink can be read even if
+    the topic holds nothing.
+    """
     fn = writer or batch_folder_writer(sink_path)
+    fn(frame.sparkSession.createDataFrame([], frame.schema), -1)
     stream = frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
     stream = stream.trigger(availableNow=True) if once else stream
     return stream.start()
@@ -257,10 +263,12 @@ def late_rows(records: DataFrame, delay_seconds: float = 60.0, num_partitions: i
     """
     spark = records.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
+    records = records.checkpoint(eager=True)
     per_instant = records.groupBy(F.col("arrival").alias("_a")).agg(F.max("event_time").alias("_m"))
-    ranged = per_instant.repartitionByRange(n, "_a").withColumn("_part", F.spark_partition_id())
+    ranged = per_instant.repartitionByRange(n, "_a").withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     before_in_part = Window.partitionBy("_part").orderBy("_a").rowsBetween(Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn("_run", F.max("_m").over(before_in_part))
+    ranged = ranged.withColumn("_run", F.max("_m").over(before_in_part)).checkpoint(eager=True)
     part_max = ranged.groupBy("_part").agg(F.max("_m").alias("_pm"))
     earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     part_max = part_max.withColumn("_before", F.max("_pm").over(earlier_parts)).drop("_pm")
@@ -282,10 +290,7 @@ def late_rows(records: DataFrame, delay_seconds: float = 60.0, num_partitions: i
     )
 
 
-def wait_for_first_batch(query: StreamingQuery, timeout_s: float = 300.0) -> None:
-    """Block until the query has finished at least one micro-batch."""
-    start = time.time()
+def wait_for_first_batch(query: StreamingQuery) -> None:
+    """Block until the query has finished at least one micro-batch, or has ended."""
     while query.isActive and query.lastProgress is None:
-        if time.time() - start > timeout_s:
-            raise TimeoutError("no micro-batch finished in time")
         time.sleep(0.2)

@@ -35,7 +35,7 @@ def test_read_alert_statuses(spark):
 def test_alert_value_is_structural(spark):
     rows = [('{"a": 1, "anomaly_score": 9, "n": {"x": [1, 2]}} ', 1.5), ('{"a": 1}', None)]
     df = spark.createDataFrame(rows, "j string, s double")
-    out = df.select(alert_value(F.col("j"), F.col("s")).alias("v")).collect()
+    out = df.select(alert_value(F.try_parse_json("j"), F.col("s")).alias("v")).collect()
     assert json.loads(out[0].v) == {"a": 1, "anomaly_score": 1.5, "n": {"x": [1, 2]}}
     assert out[0].v.count("anomaly_score") == 1
     assert out[1].v is None
