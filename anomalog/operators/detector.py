@@ -21,6 +21,7 @@ import math
 import re
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +29,6 @@ FEATURES = ("level_idx", "log_count", "avg_bytes_transferred", "max_message_leng
 #: Threshold used when the stored threshold text is unusable.
 DEFAULT_FALLBACK_THRESHOLD = 3.5
 _DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
-#: Guard on the number of levels a detector may carry as literals.
-MAX_LEVELS = 10_000
 
 
 @dataclass(frozen=True)
@@ -48,8 +47,6 @@ class Detector:
             raise ValueError("a detector needs at least one centre")
         if any(len(c) != len(FEATURES) for c in self.centers):
             raise ValueError("every centre needs one coordinate per feature")
-        if len(self.level_labels) > MAX_LEVELS:
-            raise ValueError("too many levels to score with literals")
 
     # ---- persistence -------------------------------------------------
     def to_json(self) -> str:
@@ -75,18 +72,16 @@ class Detector:
         )
 
     # ---- scoring -----------------------------------------------------
+    def _labels(self) -> Column:
+        """The level order as one constant, however many levels there are."""
+        return F.from_json(F.lit(json.dumps(self.level_labels)), "array<string>")
+
     def level_index(self, level: Column) -> Column:
         """0-based position of the level in level_labels; null when unseen."""
-        expr = None
-        for i, name in enumerate(self.level_labels):
-            cond = level == F.lit(name)
-            expr = F.when(cond, F.lit(float(i))) if expr is None else expr.when(cond, F.lit(float(i)))
-        return F.lit(None).cast("double") if expr is None else expr
+        return F.nullif(F.array_position(self._labels(), level), F.lit(0)).cast("double") - 1
 
     def knows_level(self, level: Column) -> Column:
-        if not self.level_labels:
-            return F.lit(False)
-        return level.isin(list(self.level_labels)) & level.isNotNull()
+        return F.coalesce(F.array_contains(self._labels(), level), F.lit(False))
 
     def raw_features(self, df: DataFrame | None = None) -> list[Column]:
         return [
@@ -260,3 +255,18 @@ def load_detector(
         text = None
     threshold, source = parse_threshold_text(text, fallback)
     return Detector.from_json(model_rows[0].value, threshold, source)
+
+
+def load_pipeline(path: str, threshold: float) -> Detector:
+    """The detector in a saved MLlib pipeline: StringIndexer, VectorAssembler, StandardScaler and KMeans.
+
+    Such a model stores no threshold. Features in another order, centred
+    features or another distance would give other scores and are an error.
+    """
+    indexer, assembler, scaler, clusters = PipelineModel.load(path).stages
+    if tuple(assembler.getInputCols()[1:]) != FEATURES[1:] or assembler.getInputCols()[0] != indexer.getOutputCol():
+        raise ValueError(f"a detector needs the features {FEATURES}, not {assembler.getInputCols()}")
+    if scaler.getWithMean() or not scaler.getWithStd() or clusters.getDistanceMeasure() != "euclidean":
+        raise ValueError("a detector needs features divided by their deviation only, and Euclidean distances")
+    centers = tuple(tuple(map(float, center)) for center in clusters.clusterCenters())
+    return Detector(tuple(indexer.labels), tuple(map(float, scaler.std)), centers, float(threshold))

@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from anomalog.operators.detector import FEATURES, MAX_LEVELS, Detector
+from anomalog.operators.detector import FEATURES, Detector
 from anomalog.operators.ordinal import dense_ordinal
 
 DEFAULT_K = 4
@@ -45,10 +45,7 @@ def index_levels(groups: DataFrame) -> DataFrame:
 
 
 def level_order(groups: DataFrame) -> tuple[str, ...]:
-    rows = index_levels(groups).orderBy("level_idx").limit(MAX_LEVELS + 1).collect()
-    if len(rows) > MAX_LEVELS:
-        raise ValueError("too many distinct levels for a detector")
-    return tuple(r.level for r in rows)
+    return tuple(r.level for r in index_levels(groups).orderBy("level_idx").collect())
 
 
 def trainable_groups(groups: DataFrame, levels: tuple[str, ...]) -> DataFrame:

@@ -4,9 +4,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
-from anomalog.operators.detector import Detector, load_detector, parse_threshold_text, save_detector
+from anomalog.operators.detector import Detector, load_detector, load_pipeline, parse_threshold_text, save_detector
 from anomalog.plans.detection import stored_detector
 from anomalog.plans.windows import file_groups
 
@@ -45,8 +48,8 @@ def test_scores_match_brute_force(spark, data_root):
 
 def test_plan_has_no_python_scoring(spark, data_root):
     groups = file_groups(spark, f"{data_root}/sf0.001")
-    plan = DET.score(groups)._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan
+    before, after = (df._jdf.queryExecution().executedPlan().toString().count("EvalPython") for df in (groups, DET.score(groups)))
+    assert before == after
 
 
 def test_ties_threshold_unseen_and_nulls(spark):
@@ -94,6 +97,32 @@ def test_save_and_load_round_trip(spark, tmp_path):
     assert DET.score(df).collect()[0].anomaly_score == loaded.score(df).collect()[0].anomaly_score
 
 
+def test_scores_equal_those_of_a_saved_mllib_pipeline(spark, data_root, tmp_path):
+    groups = file_groups(spark, f"{data_root}/sf0.001").dropna()
+    names = ["level_idx", "log_count", "avg_bytes_transferred", "max_message_length"]
+    pipeline = Pipeline(stages=[
+        StringIndexer(inputCol="level", outputCol="level_idx", handleInvalid="skip"),
+        VectorAssembler(inputCols=names, outputCol="raw_features"),
+        StandardScaler(inputCol="raw_features", outputCol="features"),
+        KMeans(k=4, seed=42),
+    ])
+    model = pipeline.fit(groups)
+    model.save(f"{tmp_path}/model")
+    scored = load_pipeline(f"{tmp_path}/model", 1.5).score(model.transform(groups)).collect()
+    assert scored
+    for row in scored:
+        center = model.stages[-1].clusterCenters()[row.prediction]
+        assert row.anomaly_score == pytest.approx(float(np.linalg.norm(row.features.toArray() - center)), abs=1e-9)
+
+
+def test_many_levels(spark):
+    labels = tuple(f"level {n}" for n in range(20_000))
+    det = Detector(labels, (1.0, 1.0, 1.0, 1.0), ((0, 0, 0, 0),), threshold=1.0)
+    df = spark.createDataFrame([("level 19999",), ("other",), (None,)], "level string")
+    assert [row[0] for row in df.select(det.level_index(F.col("level"))).collect()] == [19999.0, None, None]
+    assert [row[0] for row in df.select(det.knows_level(F.col("level"))).collect()] == [True, False, False]
+
+
 def test_no_centres_is_an_error():
     with pytest.raises(ValueError):
         Detector(("INFO",), (1.0, 1.0, 1.0, 1.0), (), threshold=1.0)
