@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anomalog.config import scratch_path
+from anomalog.config import WATERMARK_DELAY, scratch_path
 from anomalog.operators.alerts import gate_alerts as gate
 from anomalog.operators.features import GROUP_KEY
 from anomalog.operators.metrics import volume_reduction as reduction_of
@@ -22,8 +22,8 @@ from anomalog.plans.detection import DEFAULT_DETECTOR_ID, stored_detector
 from anomalog.sources.logs import parse_messages
 from anomalog.sources.tables import is_folder, load_table, table_path
 from anomalog.streaming.live import (
+    DroppedRows,
     MessageSource,
-    dropped_by_watermark,
     last_versions,
     late_rows,
     live_groups,
@@ -37,6 +37,7 @@ from anomalog.streaming.live import (
     start_query,
     upsert_writer,
     wait_for_first_batch,
+    watermark_drops,
 )
 
 log = logging.getLogger(__name__)
@@ -152,8 +153,13 @@ def watermark_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = live_groups(read_message_stream(spark, _topic(spark, data_dir))).select(
         *GROUP_KEY, "window_end", "log_count"
     )
-    query = run_to_end(start_query(groups, f"{base}/out", f"{base}/checkpoint", mode="append"), True)
-    log.info("rows dropped by the watermark: %d", dropped_by_watermark(query))
+    dropped = DroppedRows()
+    spark.streams.addListener(dropped)
+    try:
+        query = run_to_end(start_query(groups, f"{base}/out", f"{base}/checkpoint", mode="append"), True)
+        log.info("rows dropped by the watermark: %d", dropped.total(query))
+    finally:
+        spark.streams.removeListener(dropped)
     return read_batches(spark, f"{base}/out").drop("batch_id")
 
 
@@ -225,3 +231,10 @@ def late_rows_report(spark: SparkSession, data_dir: str, delay_seconds: float =
         F.col("reject_reason").isNull()
     )
     return late_rows(records.select("partition", "offset", "arrival", "event_time"), delay_seconds)
+
+
+def watermark_drop_counts(spark: SparkSession, data_dir: str, slice_length: str = "1 hour",
+                          delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Records that the watermark shuts out of all or some windows, per slice of arrivals, to size its delay."""
+    records = parse_messages(load_table(spark, data_dir, "log_messages")).filter(F.col("reject_reason").isNull())
+    return watermark_drops(records, slice_length, delay)

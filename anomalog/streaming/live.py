@@ -16,12 +16,14 @@ state, so a restarted query neither loses nor recounts input.
 from __future__ import annotations
 
 import logging
+import threading
 import time
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from anomalog.config import WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE, checkpoint_root
 from anomalog.functions.jsontext import decode_json_object
@@ -171,14 +173,37 @@ def run_to_end(query: StreamingQuery, once: bool) -> StreamingQuery:
     return query
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the stateful operators dropped as too late, over recent micro-batches."""
-    total = 0
-    for progress in query.recentProgress:
-        operators = progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators
-        for op in operators:
-            total += int(op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark)
-    return total
+class DroppedRows(StreamingQueryListener):
+    """Adds up the rows that queries drop as too late, over all their micro-batches.
+
+    Add it to the session before the query starts.
+    """
+
+    def __init__(self):
+        self.totals, self.ended, self.news = Counter(), set(), threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        dropped = sum(operator.numRowsDroppedByWatermark for operator in event.progress.stateOperators)
+        self.totals[str(event.progress.runId)] += dropped
+
+    def onQueryTerminated(self, event) -> None:
+        with self.news:
+            self.ended.add(str(event.runId))
+            self.news.notify_all()
+
+    def total(self, query: StreamingQuery) -> int:
+        """Rows dropped by a query that has ended; Spark reports the last of them shortly after its end."""
+        run = str(query.runId)
+        with self.news:
+            if not self.news.wait_for(lambda: run in self.ended, timeout=60):
+                raise TimeoutError(f"no report of the end of query {run}")
+        return self.totals[run]
 
 
 # ---- the alert table ------------------------------------------------------------------------
@@ -290,6 +315,34 @@ def late_rows(records: DataFrame, delay_seconds: float = 60.0, num_partitions: i
     )
 
 
+def watermark_drops(records: DataFrame, slice_length: str, delay: str) -> DataFrame:
+    """What a watermark of ``delay`` would shut out if each ``slice_length`` of arrivals were one micro-batch.
+
+    Records of one slice that start the same windows share their fate, so they
+    are counted first; all that follows works on these counts.
+    """
+    checkpoint_root(records.sparkSession)
+    sliced = records.select("event_time", F.window("arrival", slice_length)["start"].alias("slice_start"))
+    counts = sliced.groupBy("slice_start", F.window("event_time", WINDOW_SLIDE)["start"].alias("pane")).agg(
+        F.count("*").alias("n"), F.min("event_time").alias("first"), F.max("event_time").alias("last")
+    ).checkpoint(eager=True)
+    earlier = Window.orderBy("slice_start").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per slice: their number grows with the hours covered, not with the traffic
+    reached = F.max("last").over(earlier) - F.expr(f"INTERVAL {delay}")
+    watermark = F.greatest(F.date_trunc("millisecond", reached), F.timestamp_millis(F.lit(0)))
+    slices = counts.groupBy("slice_start").agg(F.max("last").alias("last")).select("slice_start", watermark.alias("watermark"))
+    # the earliest window of a record ends one slide after its pane starts, the latest one window length after
+    some_closed = F.col("pane") + F.expr(f"INTERVAL {WINDOW_SLIDE}") <= F.col("watermark")
+    all_closed = F.col("pane") + F.expr(f"INTERVAL {WINDOW_SIZE}") <= F.col("watermark")
+    lateness = (F.unix_micros("watermark") - F.unix_micros("first")) / F.lit(1e6)
+    return counts.join(slices, "slice_start").groupBy("slice_start", "watermark").agg(
+        F.sum("n").alias("records"),
+        F.sum(F.when(all_closed, F.col("n")).otherwise(0)).alias("dropped"),
+        F.sum(F.when(some_closed & ~all_closed, F.col("n")).otherwise(0)).alias("cut"),
+        F.max(F.when(all_closed, lateness)).alias("worst_late_s"),
+    )
+
+
 def wait_for_first_batch(query: StreamingQuery) -> None:
     """Block until the query has finished at least one micro-batch, or has ended."""
     while query.isActive and query.lastProgress is None:

@@ -8,9 +8,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from anomalog.plans.live import watermark_drop_counts
+from anomalog.sources.logs import parse_messages
 from anomalog.streaming.live import (
+    DroppedRows,
     MessageSource,
-    dropped_by_watermark,
     live_groups,
     read_batches,
     read_message_stream,
@@ -52,7 +54,8 @@ def _emitted(spark, out, batch_ids):
 
 
 def test_update_and_append_modes(spark, tmp_path):
-    results = {}
+    results, dropped = {}, DroppedRows()
+    spark.streams.addListener(dropped)
     for mode in ("update", "append"):
         folder, out, ck = str(tmp_path / mode / "in"), str(tmp_path / mode / "out"), str(tmp_path / mode / "ck")
         per_step = []
@@ -63,8 +66,9 @@ def test_update_and_append_modes(spark, tmp_path):
             ids = [p.batchId if not isinstance(p, dict) else p["batchId"] for p in query.recentProgress]
             new = _emitted(spark, out, ids) - seen if mode == "append" else _emitted(spark, out, ids)
             seen |= new
-            per_step.append((new, dropped_by_watermark(query)))
+            per_step.append((new, dropped.total(query)))
         results[mode] = per_step
+    spark.streams.removeListener(dropped)
     update = [s for s, _ in results["update"]]
     assert update[0] == {(0, 1), (5, 1)}
     assert update[1] == {(0, 2), (5, 2)}
@@ -75,3 +79,25 @@ def test_update_and_append_modes(spark, tmp_path):
     assert append[0] == set() and append[1] == set()
     assert append[2] == {(0, 2), (5, 2)}
     assert append[3] == set()
+
+
+def test_drop_counts_per_slice(spark, data_root):
+    topic = spark.read.parquet(f"{data_root}/sf0.01/log_messages.parquet")
+    records = parse_messages(topic).filter("reject_reason IS NULL").selectExpr(
+        "unix_micros(arrival) AS arrival", "unix_micros(event_time) AS event").collect()
+    second, slices, expected, top = 10**6, {}, {}, None
+    for row in records:
+        slices.setdefault(row.arrival // (3600 * second), []).append(row.event)
+    for number, events in sorted(slices.items()):
+        mark = 0 if top is None else max(0, (top - 60 * second) // 1000 * 1000)
+        starts = [event // (5 * second) * 5 * second for event in events]
+        late = [event for event, start in zip(events, starts) if start + 10 * second <= mark]
+        cut = sum(start + 5 * second <= mark < start + 10 * second for start in starts)
+        expected[number * 3600] = (mark, len(events), len(late), cut, (mark - min(late)) / 1e6 if late else None)
+        top = max(events + [top] if top is not None else events)
+    found = watermark_drop_counts(spark, f"{data_root}/sf0.01").selectExpr(
+        "unix_seconds(slice_start) AS slice", "unix_micros(watermark) AS mark", "records", "dropped", "cut", "worst_late_s").collect()
+    assert {row.slice: tuple(row)[1:] for row in found} == expected
+    assert any(row.dropped for row in found)
+    longer = watermark_drop_counts(spark, f"{data_root}/sf0.01", delay="10 minutes").selectExpr("sum(dropped)").collect()[0][0]
+    assert longer <= sum(row.dropped for row in found)
