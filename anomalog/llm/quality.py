@@ -28,6 +28,8 @@ NOTICES = re.compile(
     re.IGNORECASE)
 #: Longer lines are prose, even if they mention such a notice.
 NOTICE_WORDS = 20
+#: Words of a line among which distinct ones are counted; a line's last words make no shorter stretch.
+STRETCH = 100
 
 MEASURES = ("struct<n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint, n_repeat_words: bigint, "
             "base_failed: boolean, kept: boolean, lines_removed: bigint, cleaned: string>")
@@ -44,7 +46,13 @@ def failing(line: str) -> bool:
     entries = len(SEPARATORS.findall(line))
     if entries >= 3 and len(words) <= 5 * entries:
         return True
-    return len(words) >= 10 and 3 * len(set(words)) < len(words)
+    if len(words) < 10 or 3 * len(set(words)) >= len(words):
+        return False
+    # long prose uses most of its words again, so only nearby words and whole passages count as repetition
+    parts = max(1, len(words) // STRETCH)
+    cuts = [n * len(words) // parts for n in range(parts + 1)]
+    distinct = sum(len(set(words[start:stop])) for start, stop in zip(cuts, cuts[1:]))
+    return 3 * distinct < len(words) or 3 * repeated_words(line) > 2 * len(words)
 
 
 def repeated_words(text: str, size: int = 8) -> int:

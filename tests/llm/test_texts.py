@@ -1,6 +1,7 @@
 """Quality rules, licences, fingerprints and toxicity on small made-up texts."""
 
 from collections import defaultdict
+from pydoc_data.topics import topics
 
 from pyspark.sql import functions as F
 
@@ -26,6 +27,17 @@ def test_lines_fail_before_texts_do():
     assert not quality.measure("\n".join(f"{marks} {n}" for n in range(20)))["kept"]
 
 
+def test_long_lines_of_prose_are_kept():
+    words = " ".join(topics[name] for name in sorted(topics)).split()
+    for size in (5000, 20000):
+        line = " ".join(words[:size])
+        found = quality.measure(line)
+        assert 3 * len(set(words[:size])) < size and found["kept"] and found["cleaned"] == line
+    for size in (3, 25, 90):
+        again = " ".join(words[:size] * (20000 // size))
+        assert quality.failing(again)
+
+
 def test_odd_texts_are_judged(odd):
     rows = odd.select("doc_id", "text", quality.judge("text").alias("found"), licenses.scan("text").alias("notices")).collect()
     assert all(row.found.n_words == len((row.text or "").split()) for row in rows if "\x1c" not in (row.text or ""))
