@@ -7,10 +7,14 @@ compared by bit counts, corrected for chance matches; what looks similar enough
 is confirmed on the full sets.
 
 Texts with equal sets form one class from the start, so thousands of copies
-cost as much as one. Large buckets are split. At first each text is tried with
-its most similar partner outside its component only, which joins most groups.
-Then all similar pairs whose texts are still apart are confirmed, so no link is
-lost and no bucket is written out as pairs.
+cost as much as one. At first each text is tried with its most similar partner
+outside its component only, which joins most groups. Then all similar pairs
+whose texts are still apart are confirmed, so no link is lost.
+
+Pages of one template may fill a bucket without being near-duplicates. Such
+buckets are split by a prefix filter: of two similar sets, the rarest shingles
+have one in common. What is still large is dealt into blocks, and each pair of
+blocks is compared by itself.
 """
 
 from __future__ import annotations
@@ -32,8 +36,12 @@ BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
 #: A sketch has so many bins of four bits: 0 for an empty one, else one of 15 values.
 BINS, VALUES = 256, 15
-#: Texts of a bucket that one group compares at most.
+#: Buckets are dealt into blocks of about so many texts; a group compares one block or two.
 BLOCK = 2000
+#: Shingles are counted by their high bits in so many slots, which is enough to tell common from rare ones.
+SLOT_BITS = 18
+#: Set sizes are divided into zones; the largest of a zone is about so many times the smallest.
+ZONE = 1.05
 #: Sketches may fall short of the true similarity by four standard deviations.
 SLACK = 4.0
 
@@ -78,16 +86,16 @@ def count(bits: np.ndarray) -> np.ndarray:
     return np.bitwise_count(bits).sum(axis=0, dtype=np.uint16).astype(np.float64)
 
 
-def similarity(sketches: np.ndarray, filled: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated Jaccard similarity of sketch n to all, and how many bins each estimate rests on.
+def similarity(sketches: np.ndarray, filled: np.ndarray, n: int, start: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Estimated Jaccard similarity of sketch n to all from `start` on, and how many bins each estimate rests on.
 
     It is the share of equal minima, less chance matches, in the bins that
     either fills. Each sketch is a column; `filled` are their lanes.
     """
-    both = filled & filled[:, n:n + 1]
-    shared, sizes = count(both), count(filled)
-    used = sizes + sizes[n] - shared
-    equal = shared - count(lanes(sketches ^ sketches[:, n:n + 1]) & both)
+    both = filled[:, start:] & filled[:, n:n + 1]
+    shared = count(both)
+    used = count(filled[:, start:]) + count(filled[:, n:n + 1]) - shared
+    equal = shared - count(lanes(sketches[:, start:] ^ sketches[:, n:n + 1]) & both)
     return (equal - shared / VALUES) / (1 - 1 / VALUES) / used, used
 
 
@@ -146,25 +154,33 @@ def candidate_pairs(members: DataFrame, threshold: float, best_only: bool) -> Da
     """Pairs (a, b) of different components whose sketches look similar.
 
     `members` has bucket, block, doc_id, component, asks, n_shingles, sketch.
-    Only texts that ask are compared with the rest of their block.
+    Texts that ask are compared with those that do not, or with each other
+    where all ask.
     """
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for group in groups(batches, 2):
             if group.num_rows < 2:
                 continue
-            ids, labels, asks, sizes = (group.column(n).to_numpy(zero_copy_only=False) for n in range(2, 6))
+            asks = group.column(4).to_numpy(zero_copy_only=False)
+            asking = int(asks.sum())
+            if asking < len(asks):
+                group = group.take(pa.array(np.argsort(~asks, kind="stable")))
+            ids, labels, sizes = (group.column(n).to_numpy(zero_copy_only=False) for n in (2, 3, 5))
             sketches = np.ascontiguousarray(np.frombuffer(b"".join(group.column(6).to_pylist()), np.uint64).reshape(len(ids), -1).T)
             filled = lanes(sketches)
-            for n in np.flatnonzero(asks).tolist():
-                fits = (labels != labels[n]) & (np.minimum(sizes, sizes[n]) >= threshold * np.maximum(sizes, sizes[n]) - 1e-6)
+            for n in range(asking):
+                start = asking if asking < len(ids) else n + 1
+                rest = sizes[start:]
+                fits = (labels[start:] != labels[n]) & (np.minimum(rest, sizes[n]) >= threshold * np.maximum(rest, sizes[n]) - 1e-6)
                 if not fits.any():
                     continue
-                likeness, used = similarity(sketches, filled, n)
-                fits &= likeness >= threshold - shortfall(threshold, used, (sizes + sizes[n]) / (1 + threshold))
+                likeness, used = similarity(sketches, filled, n, start)
+                fits &= likeness >= threshold - shortfall(threshold, used, (rest + sizes[n]) / (1 + threshold))
                 others = np.flatnonzero(fits)
                 if best_only and len(others):
                     others = others[[int(np.argmax(likeness[others]))]]
+                others += start
                 found.append(np.column_stack([np.minimum(ids[others], ids[n]), np.maximum(ids[others], ids[n])]))
             if len(found) >= 2000:
                 yield batch_of(np.unique(np.concatenate(found), axis=0))
@@ -209,6 +225,54 @@ def full_sets(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     return documents.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("doc_id", hashes("text").alias("shingles"))
 
 
+def zone_starts() -> np.ndarray:
+    """The smallest set size of each zone."""
+    starts = [1]
+    while starts[-1] < 2**40:
+        starts.append(max(starts[-1] + 1, int(starts[-1] * ZONE)))
+    return np.array(starts)
+
+
+def rarest_keys(sets: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, bucket) such that any two sets as similar as `percent` share a bucket.
+
+    With all shingles in one order, sets that have c shingles in common also
+    have one in common among the first n - c + 1 of each. Rare ones come first.
+    Partners of a zone of sizes tell how large c must be.
+    """
+    slots, starts = np.uint64(64 - SLOT_BITS), zone_starts()
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            for own in batch.column(0):
+                np.add.at(counts, np.frombuffer(own.as_buffer(), np.uint64) >> slots, 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+    found = sets.select("shingles").mapInArrow(tally, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(1 << SLOT_BITS, np.int64)
+    common[found["slot"].to_numpy()] = found["n"].to_numpy()
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, own in zip(batch.column(0).to_pylist(), batch.column(1)):
+                own = np.frombuffer(own.as_buffer(), np.uint64)
+                size = len(own)
+                own = own[np.argsort(common[own >> slots], kind="stable")]
+                least, most = -(-percent * size // 100), 100 * size // percent
+                zone, low, high = np.searchsorted(starts, [size, least, most], "right").tolist()
+                parts = []
+                for other in range(low, high + 1):
+                    shared = -(-percent * (size + max(least, int(starts[other - 1]))) // (100 + percent))
+                    pair = np.uint64(min(zone, other) << 32 | max(zone, other))
+                    parts.append(hashing.mix(own[:size - shared + 1] + hashing.mix(np.array([pair]))))
+                buckets = np.concatenate(parts).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(buckets), doc_id)), pa.array(buckets)], ["doc_id", "bucket"])
+
+    return sets.select("doc_id", "shingles").mapInArrow(keys, "doc_id long, bucket long")
+
+
 def near_duplicates(spark: SparkSession, documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Each document with its number of distinct shingles and its component, the smallest doc_id linked to it.
 
@@ -232,16 +296,35 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, size: int = 5, pe
     links = tables.save(confirm(tables.save(candidate_pairs(single, percent / 100, best_only=True)), sets, percent))
     labels = components(links, tables)
 
-    def still_apart() -> DataFrame:
-        """Buckets with more than one component; all texts outside the largest one ask in every block."""
+    def outside() -> tuple[DataFrame, DataFrame]:
+        """Members with their components, and buckets of several: the largest one, and how many texts are in and outside it."""
         known = tables.save(members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                             .withColumn("component", F.coalesce("component", "doc_id")))
         parts = known.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-        largest = tables.save(parts.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("parts"))
-                              .where("parts > 1").select("bucket", F.col("top.component").alias("top")))
-        apart = known.join(largest, "bucket").withColumn("minor", F.col("component") != F.col("top"))
-        everywhere = F.when(F.col("minor"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own_block))
-        return apart.withColumn("block", F.explode(everywhere)).withColumn("asks", F.col("minor"))
+        largest = parts.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("top"), F.sum("size").alias("texts"))
+        return known, tables.save(largest.where("top.size < texts").select(
+            "bucket", F.col("top.component").alias("top"), F.col("top.size").alias("inner"), (F.col("texts") - F.col("top.size")).alias("outer")))
+
+    def still_apart() -> DataFrame:
+        """Pairs of blocks, at least one of them of texts outside the bucket's largest component."""
+        known, largest = outside()
+        outer, inner = (F.ceil(F.col(name) / BLOCK).cast("long") for name in ("outer", "inner"))
+        minor, place = F.col("component") != F.col("top"), F.xxhash64("doc_id")
+        own = F.when(minor, F.pmod(place, outer)).otherwise(outer + F.pmod(place, inner))
+        others = F.sequence(F.lit(0).cast("long"), F.when(minor, outer + inner).otherwise(outer) - 1)
+        dealt = known.join(largest, "bucket").withColumn("own", own).withColumn("blocks", outer + inner).withColumn("other", F.explode(others))
+        return (dealt.withColumn("block", F.least("own", "other") * F.col("blocks") + F.greatest("own", "other"))
+                .withColumn("asks", F.col("own") <= F.col("other")))
+
+    crowded = outside()[1].where(F.col("outer") > BLOCK).select("bucket")
+    if not crowded.isEmpty():
+        texts = members.join(crowded, "bucket", "left_semi").select("doc_id").distinct()
+        keys = tables.save(rarest_keys(tables.save(sets.join(texts, "doc_id", "left_semi")), percent))
+        again = tables.save(keys.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1").select("bucket"))
+        split = keys.join(again, "bucket").join(heads.select("doc_id", "n_shingles", "sketch"), "doc_id")
+        columns = "bucket", "doc_id", "n_shingles", "sketch"
+        members = tables.save(members.join(crowded, "bucket", "left_anti").select(*columns).union(split.select(*columns)))
+        tables.drop(keys)
 
     # components grow by their texts' best partners outside; when none is confirmed, all other pairs are tried
     apart, best_only = still_apart(), True

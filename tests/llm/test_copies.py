@@ -31,10 +31,8 @@ def shingles(text, size):
     return {tuple(words[n:n + size]) for n in range(max(1, len(words) - size + 1))} if words else set()
 
 
-@pytest.mark.parametrize("block", [2000, 10])
-def test_components(spark, copies, block, monkeypatch):
-    monkeypatch.setattr(minhash, "BLOCK", block)
-    texts, table = copies
+def components(texts):
+    """Number of shingles and smallest linked text of each text, from all pairs."""
     sets = [shingles(text, 4) for text in texts]
     group = list(range(len(texts)))
     for a, one in enumerate(sets):
@@ -42,8 +40,37 @@ def test_components(spark, copies, block, monkeypatch):
             if one and other and 100 * len(one & other) >= 80 * len(one | other) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = [low if member == high else member for member in group]
+    return {n: (len(sets[n]), group[n]) for n in range(len(texts))}
+
+
+@pytest.mark.parametrize("block", [2000, 10])
+def test_components(spark, copies, block, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", block)
+    texts, table = copies
+    got = minhash.near_duplicates(spark, table, size=4).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in got} == components(texts)
+
+
+@pytest.mark.parametrize("own_words", [14, 16])
+def test_pages_of_one_template(spark, own_words, monkeypatch):
+    """Pages just below the threshold fill whole buckets, but no group compares them all."""
+    template = random.choices(VOCABULARY, k=100)
+    texts = [" ".join(template + [f"own{n}x{m}" for m in range(own_words - n % 3)]) for n in range(400)]
+    texts += [f"{text} more" for text in texts[::40]]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    sizes, compare = [], minhash.candidate_pairs
+
+    def watched(members, threshold, best_only):
+        groups = members.groupBy("bucket", "block").count()
+        sizes.append(groups.agg({"count": "max"}).first()[0] or 0)
+        return compare(members, threshold, best_only)
+
+    monkeypatch.setattr(minhash, "BLOCK", 50)
+    monkeypatch.setattr(minhash, "candidate_pairs", watched)
     got = minhash.near_duplicates(spark, table, size=4).collect()
-    assert {row.doc_id: (row.n_shingles, row.component_id) for row in got} == {n: (len(sets[n]), group[n]) for n in range(len(texts))}
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in got} == components(texts)
+    # blocks are dealt by hash, so some are larger than others
+    assert max(sizes) < 3 * minhash.BLOCK
 
 
 def test_no_documents(spark, copies):
