@@ -21,6 +21,19 @@ def with_text(documents: DataFrame, text: F.Column, columns: list[str]) -> DataF
     return changed.select(*columns)
 
 
+def name_all(docs: DataFrame) -> DataFrame:
+    """The documents with their doc_id kept as `_given`; those without one are known by a hash of their text.
+
+    Such hashes start at 2**62, so that of equal texts one with an id of its own comes first.
+    """
+    hashed = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    return docs.withColumn("_given", F.col("doc_id")).withColumn("doc_id", F.coalesce("doc_id", hashed))
+
+
+def given_names(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.withColumn("doc_id", F.col("_given")).select(*columns)
+
+
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop failing lines, and documents that are too short, too repetitive or mostly such lines."""
     bound_batches(spark)
@@ -36,16 +49,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-equal texts."""
+    """Keep the document with the smallest id of each group of near-equal texts, once if its row is repeated.
+
+    Documents without an id are compared as well, and keep none.
+    """
     bound_batches(spark)
-    kept = minhash.near_duplicates(spark, docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    named = name_all(docs)
+    kept = minhash.near_duplicates(spark, named).where("doc_id = component_id").select("doc_id")
+    return given_names(named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]), docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once; characters cut in half go as well."""
     bound_batches(spark)
-    trimmed = repeats.remove_repeats(spark, docs)
+    trimmed = given_names(repeats.remove_repeats(spark, name_all(docs)), [*docs.columns, "kept", "n_spans"])
     left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     return with_text(trimmed, F.when(F.col("n_spans") > 0, left).otherwise(F.col("text")), docs.columns)
 
