@@ -99,15 +99,17 @@ class Scanner:
         for name, places in starts.items():
             template, end = self.templates[name], -1
             for start in sorted(places):
-                low = max(end, start - MARGIN, 0)
-                pairs = align(words[low:start + len(template) + MARGIN], template)
-                if len(pairs) < self.coverage * len(template):
-                    continue
-                first, last = low + pairs[0][0], low + pairs[-1][0] + 1
-                covered = len(pairs) / max(len(template), last - first)
-                if covered >= self.coverage:
-                    end = last
-                    found.append({"license": name, "coverage": covered, "first_word": first, "n_words": last - first})
+                for margin in (0, MARGIN):
+                    low = max(end, start - margin, 0)
+                    pairs = align(words[low:start + len(template) + margin], template)
+                    if len(pairs) < self.coverage * len(template):
+                        continue
+                    first, last = low + pairs[0][0], low + pairs[-1][0] + 1
+                    covered = len(pairs) / max(len(template), last - first)
+                    if covered >= self.coverage:
+                        end = last
+                        found.append({"license": name, "coverage": covered, "first_word": first, "n_words": last - first})
+                        break
         return sorted(found, key=lambda row: (row["first_word"], row["license"]))
 
 

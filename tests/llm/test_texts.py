@@ -56,6 +56,12 @@ def test_notices_are_found_in_spite_of_changes():
     assert scanner.find(PROSE) == []
 
 
+def test_neighbouring_notices_are_all_found():
+    scanner = licenses.Scanner(licenses.TEMPLATES)
+    for notice, name in (("All rights reserved.", "all-rights-reserved"), ("Released under the MIT License.", "MIT-notice")):
+        assert [row["license"] for row in scanner.find(f"foo {notice}\n{notice}\n{notice} bar")] == [name] * 3
+
+
 def test_longest_rise_against_all_subsequences():
     from itertools import combinations, permutations
 
