@@ -56,6 +56,18 @@ def test_notices_are_found_in_spite_of_changes():
     assert scanner.find(PROSE) == []
 
 
+def test_whole_licences_are_told_apart():
+    scanner = licenses.Scanner(licenses.TEMPLATES)
+    for name, text in licenses.TEMPLATES.items():
+        found = scanner.find(f"{PROSE}\n{text}\n{PROSE}")
+        assert (name, 1.0) in [(row["license"], row["coverage"]) for row in found]
+        assert {row["license"] for row in found if row["n_words"] > 100} <= {name}
+    assert scanner.find(" ".join(licenses.TEMPLATES["MIT"].split()[:60])) == []
+    header = ("Foo is free software: you can redistribute it under the terms of the GNU General Public License as published by "
+              "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    assert [row["license"] for row in scanner.find(header)] == ["GPL-3.0-header"]
+
+
 def test_neighbouring_notices_are_all_found():
     scanner = licenses.Scanner(licenses.TEMPLATES)
     for notice, name in (("All rights reserved.", "all-rights-reserved"), ("Released under the MIT License.", "MIT-notice")):
