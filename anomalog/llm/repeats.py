@@ -1,16 +1,15 @@
 """Remove long byte strings that occur more than once in a corpus.
 
-Suffixes are compared by prefix doubling, cut short where the answer is known.
-A hash of a prefix serves as its rank, so ranks need no numbering and a task
-can name the rank at any offset by itself. What Spark brings together each
-round are equal ranks; positions with a unique one leave.
+Substrings of fixed lengths are matched by their hashes, which a task can take
+at any offset by itself. Nothing is sorted. What Spark brings together each
+round are equal hashes; positions with a unique one leave.
 
 First round: every string of LENGTH bytes holds a seed, the least of its
 SEED-byte substrings. Equal strings hold equal seeds at the same offset, so
 only two or three of a hundred positions are compared. Seeds found once leave.
 Second round: the strings that share a seed form a stretch of text. Where the
 whole stretch occurs again, so do all its strings.
-Last round: what is left is compared string by string, as pairs of the ranks
+Last round: what is left is compared string by string, as pairs of the hashes
 of both halves.
 """
 
