@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anomalog.llm import bpe, licenses, minhash, packing, quality, repeats, token_files, toxicity, warc
+from anomalog.llm import (
+    bpe, hard_negatives, licenses, minhash, packing, quality, repeats, spelling, token_counts, token_files, toxicity, warc,
+)
 from anomalog.llm.storage import Tables, bound_batches, shared_folder
 from anomalog.llm.tokens import pack_ids, token_ids
 
@@ -102,3 +104,32 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in each document, with coverage and place."""
     return licenses.scan_documents(read(spark, data_dir, "documents"))
+
+
+def group_spellings(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """Frequent words of a corpus, and the more usual spelling that each stands for."""
+    bound_batches(spark)
+    return spelling.group_variants(spelling.count_words(documents), Tables(spark, "spelling")).select(
+        "word", "form", "root", "n", "n_near", "form_n")
+
+
+def mine_hard_negatives(spark: SparkSession, embeddings: DataFrame, every: int = 50, scale: int = 256) -> DataFrame:
+    """Hard negatives of each vector whose vec_id `every` divides, scored in whole numbers of 1/`scale`.
+
+    Vectors with a null, infinite or undefined component take no part.
+    """
+    bound_batches(spark)
+    unusable = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    rows = embeddings.where(~unusable).select(
+        F.col("vec_id").alias("id"), F.col("label").cast("long").alias("label"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
+    found = hard_negatives.mine_hard_negatives(rows, F.col("id") % every == 0, Tables(spark, "hard-negatives"))
+    return found.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
+
+
+def count_document_tokens(spark: SparkSession, data_dir: str, tokenizer: str = BYTE_TOKENIZER, limit: int = 1024) -> DataFrame:
+    """How many bytes and tokens each document has, and whether it exceeds a context of `limit` tokens."""
+    counted = read(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_counts.count_tokens(spark, "text", tokenizer).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
