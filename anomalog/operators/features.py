@@ -17,6 +17,7 @@ ever sends one partial row per window and task across the network.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,5 +96,28 @@ def sliding_features(
     With a 10 s window and a 5 s slide each record lands in two windows. The
     representative record (``json_string``) and the alert key (``ts_text``)
     are the greatest texts of the group, which is deterministic.
+
+    On a table, records are first summed up in panes of one slide, and only the
+    panes are copied to their windows. A stream has one aggregate, and so do
+    windows that no whole number of slides fills.
     """
-    return _windowed(records, F.window("event_time", size, slide), None, payload)
+    if records.isStreaming or pd.Timedelta(size) % pd.Timedelta(slide):
+        return _windowed(records, F.window("event_time", size, slide), None, payload)
+    texts = ["json_string", "ts_text"] if payload else []
+    panes = records.groupBy(F.window("event_time", slide)["start"].alias("pane"), "client_ip", "level").agg(
+        F.count("message").alias("log_count"),
+        F.sum(F.col("bytes_sent").cast("double")).alias("bytes"),
+        F.count("bytes_sent").alias("sizes"),
+        F.max(message_length(F.col("message"))).alias("max_message_length"),
+        *[F.max(text).alias(text) for text in texts],
+    )
+    grouped = panes.groupBy(F.window("pane", size, slide).alias("window"), "client_ip", "level").agg(
+        F.sum("log_count").alias("log_count"),
+        F.try_divide(F.sum("bytes"), F.sum("sizes")).alias("avg_bytes_transferred"),
+        F.max("max_message_length").alias("max_message_length"),
+        *[F.max(text).alias(text) for text in texts],
+    )
+    return grouped.select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "client_ip", "level",
+        "log_count", "avg_bytes_transferred", "max_message_length", *texts,
+    )

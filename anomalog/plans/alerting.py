@@ -134,8 +134,9 @@ def _indexed(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_INDEX_PRE
     )
 
 
-def index_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _indexed(spark, data_dir).select("partition", "offset", "day_time", "index_name")
+def index_name(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_INDEX_PREFIX) -> DataFrame:
+    """The daily index that each alert belongs to."""
+    return _indexed(spark, data_dir, prefix).select("partition", "offset", "day_time", "index_name")
 
 
 def index_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ compiled into column expressions.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +24,10 @@ from anomalog.operators.detector import (
 )
 from anomalog.operators.detector import load_detector as load_saved
 from anomalog.operators.detector import save_detector as store
-from anomalog.operators.features import GROUP_KEY
-from anomalog.operators.labels import label_alignment, read_labels
+from anomalog.operators.evidence import detection_by_threat as count_by_threat
+from anomalog.operators.features import GROUP_KEY, tumbling_features, usable_records
+from anomalog.operators.labels import attach_labels as join_labels
+from anomalog.operators.labels import label_alignment, labelled_records, read_labels
 from anomalog.operators.metrics import (
     cluster_profile as profile_clusters,
 )
@@ -40,7 +44,11 @@ from anomalog.operators.metrics import (
 from anomalog.operators.metrics import (
     weighted_f1 as weighted_f1_of,
 )
+from anomalog.operators.saved_model import detector_tables, fit_pipeline, import_model, save_model, score_with_model
+from anomalog.operators.sweep import threshold_sweep as sweep_thresholds
 from anomalog.operators.training import (
+    DEFAULT_K,
+    DEFAULT_SEED,
     DEFAULT_QUANTILE,
     DEFAULT_REL_ERROR,
     calibrate_threshold as calibrate,
@@ -203,8 +211,12 @@ def centroid_distance(spark: SparkSession, data_dir: str, detector_id: int = DEF
     )
 
 
-def flag_anomalies(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
+def flag_anomalies(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID,
+                   threshold: float | None = None) -> DataFrame:
+    """Groups flagged by the detector's threshold, or by another one given."""
     detector = stored_detector(spark, data_dir, detector_id)
+    if threshold is not None:
+        detector = replace(detector, threshold=float(threshold))
     scored = detector.score(file_groups(spark, data_dir))
     return scored.select(
         *GROUP_KEY, "anomaly_score", F.lit(float(detector.threshold)).alias("threshold"), "flagged"
@@ -305,6 +317,18 @@ def client_anomaly_history(spark: SparkSession, data_dir: str, detector_id: int
     return days.withColumn("flagged_days", F.count_if(F.col("flagged_windows") > 0).over(so_far))
 
 
+def threshold_sweep(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
+    """What each threshold percentile would forward and catch, to choose the threshold by."""
+    return sweep_thresholds(_evaluated(spark, data_dir, detector_id))
+
+
+def detection_by_threat(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
+    """Which kinds of attack a detector catches or misses, and which harmless traffic it flags."""
+    attached = join_labels(load_table(spark, data_dir, "log_lines"), read_labels(load_table(spark, data_dir, "label_lines")))
+    records = usable_records(labelled_records(attached))
+    return count_by_threat(records, scored_training_groups(spark, data_dir, detector_id))
+
+
 # ---- training ---------------------------------------------------------------------------------
 def index_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Levels ranked by how many training groups carry them."""
@@ -312,7 +336,9 @@ def index_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    groups = labelled_groups(spark, data_dir)
+    """Training features divided by their sample standard deviation."""
+    checkpoint_root(spark)
+    groups = labelled_groups(spark, data_dir).checkpoint(eager=True)
     levels = level_order(groups)
     trainable = trainable_groups(groups, levels)
     std = std_of(trainable)
@@ -320,14 +346,14 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled.select(*GROUP_KEY, "features", F.array(*[F.lit(float(s)) for s in std]).alias("std"))
 
 
-def fit_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_clusters(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
     """k-means centres of the scaled training features and their group counts."""
     checkpoint_root(spark)
-    groups = labelled_groups(spark, data_dir)
+    groups = labelled_groups(spark, data_dir).checkpoint(eager=True)
     levels = level_order(groups)
-    trainable = trainable_groups(groups, levels).checkpoint(eager=True)
+    trainable = trainable_groups(groups, levels)
     std = std_of(trainable)
-    centers = fit_centers(scaled_features(trainable, std))
+    centers = fit_centers(scaled_features(trainable, std), k=k, seed=seed)
     detector = Detector(levels, std, centers, 0.0)
     sizes = detector.score(trainable).groupBy("cluster_id").agg(F.count("*").alias("size"))
     table = spark.createDataFrame(
@@ -365,10 +391,6 @@ def train(
     pairs = spark.read.parquet(f"{model_path}/misaligned").count()
     if pairs:
         log.warning("%s pairs of log and sidecar do not line up, see %s/misaligned", pairs, model_path)
-    from anomalog.operators.labels import attach_labels as join_labels
-    from anomalog.operators.labels import labelled_records
-    from anomalog.operators.features import tumbling_features, usable_records
-
     groups = tumbling_features(usable_records(labelled_records(join_labels(log_lines, labels))), label_col="label")
     detector, trainable = fit(groups)
     store(spark, detector, model_path)
@@ -397,3 +419,19 @@ def train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch_path(spark, "trained-detector"),
     )
     return result
+
+
+def import_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a saved MLlib pipeline and its threshold file into the detector tables, and score groups with both.
+
+    The model is first fitted on the training groups and saved in that form.
+    """
+    checkpoint_root(spark)
+    groups, base = labelled_groups(spark, data_dir).checkpoint(eager=True), scratch_path(spark, "imported")
+    save_model(spark, *fit_pipeline(groups), f"{base}/model")
+    for name, rows in zip(("detectors", "detector_centers"), detector_tables(
+            spark, import_model(spark, f"{base}/model"), DEFAULT_DETECTOR_ID, f"{base}/model")):
+        rows.write.parquet(f"{base}/{name}.parquet")
+    by_model = score_with_model(groups, PipelineModel.load(f"{base}/model"))
+    return stored_detector(spark, base).score(by_model).select(
+        *GROUP_KEY, "model_cluster", "model_distance", "cluster_id", "anomaly_score", "flagged")

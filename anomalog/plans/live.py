@@ -21,6 +21,7 @@ from anomalog.operators.metrics import volume_reduction as reduction_of
 from anomalog.plans.detection import DEFAULT_DETECTOR_ID, stored_detector
 from anomalog.sources.logs import parse_messages
 from anomalog.sources.tables import is_folder, load_table, table_path
+from anomalog.streaming.deduplicate import pass_on_once
 from anomalog.streaming.live import (
     DroppedRows,
     MessageSource,
@@ -39,6 +40,7 @@ from anomalog.streaming.live import (
     wait_for_first_batch,
     watermark_drops,
 )
+from anomalog.streaming.replay import differing_groups, late_rows_by_group, replay_slices
 
 log = logging.getLogger(__name__)
 
@@ -238,3 +240,37 @@ def watermark_drop_counts(spark: SparkSession, data_dir: str, slice_length: str
     """Records that the watermark shuts out of all or some windows, per slice of arrivals, to size its delay."""
     records = parse_messages(load_table(spark, data_dir, "log_messages")).filter(F.col("reject_reason").isNull())
     return watermark_drops(records, slice_length, delay)
+
+
+class UnexplainedDifference(RuntimeError):
+    """The live job published a group otherwise than one batch does, though none of its records was late."""
+
+
+def stream_batch_equivalence(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID,
+                             slice_length: str = "6 hours") -> DataFrame:
+    """Groups that the live job ends up publishing otherwise than one batch over the whole topic, because of late rows.
+
+    The topic lands slice by slice; the live job drains each before the next one
+    lands, with one checkpoint for all. A group that differs without a late
+    record is an error in the job, and is raised.
+    """
+    detector, base = stored_detector(spark, data_dir, detector_id), scratch_path(spark, "equivalence")
+    source = MessageSource(f"{base}/topic", min_partitions=spark.sparkContext.defaultParallelism)
+    messages = load_table(spark, data_dir, "log_messages")
+    replay_slices(messages, slice_length, f"{base}/staged", source.path,
+                  lambda: run_scoring_stream(spark, source, detector, f"{base}/out", f"{base}/checkpoint"))
+    records = parse_messages(messages).where(F.col("reject_reason").isNull())
+    found = differing_groups(serve_alert_stream(spark, data_dir, detector_id), last_versions(read_batches(spark, f"{base}/out")),
+                             late_rows_by_group(records, slice_length))
+    found.write.parquet(f"{base}/differing")
+    found = spark.read.schema(found.schema).parquet(f"{base}/differing")
+    unexplained = found.where("late_rows = 0").head(1)
+    if unexplained:
+        raise UnexplainedDifference(str(unexplained[0]))
+    return found
+
+
+def dedupe_log_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message of the live topic once: producers that retry send it again at a new offset."""
+    passed = pass_on_once(spark, _topic(spark, data_dir), scratch_path(spark, "passed-on"))
+    return passed.select("topic", "partition", "offset", "timestamp", "key", "value")

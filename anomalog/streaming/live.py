@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from anomalog.config import WATERMARK_DELAY, WINDOW_SIZE, WINDOW_SLIDE, checkpoint_root
 from anomalog.functions.jsontext import decode_json_object
+from anomalog.functions.timetext import utc_day
 from anomalog.operators.alerts import alert_value
 from anomalog.operators.detector import Detector
 from anomalog.operators.features import sliding_features, tumbling_features, usable_records
@@ -45,13 +46,15 @@ class MessageSource:
     ``path`` is a Kafka URL ``kafka://servers/topic`` or a folder of landed
     Kafka-shaped Parquet files; ``file_glob`` narrows which files of the folder
     are read. ``max_per_trigger`` bounds a micro-batch (files for a folder,
-    offsets for Kafka).
+    offsets for Kafka). ``starting`` says where a new subscription to a Kafka
+    topic begins, ``earliest`` or ``latest``; for a folder see skip_landed.
     """
 
     path: str
     file_glob: str | None = None
     max_per_trigger: int | None = None
     min_partitions: int | None = None
+    starting: str = "earliest"
 
     @property
     def is_kafka(self) -> bool:
@@ -59,14 +62,14 @@ class MessageSource:
 
 
 def read_message_stream(spark: SparkSession, source: MessageSource) -> DataFrame:
-    """Subscribe from the earliest offset; lost offsets do not stop the job."""
+    """Subscribe to a topic, by default from its earliest offset; lost offsets do not stop the job."""
     if source.is_kafka:
         servers, _, topic = source.path[len("kafka://"):].partition("/")
         reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("subscribe", topic)
-            .option("startingOffsets", "earliest")
+            .option("startingOffsets", source.starting)
             .option("failOnDataLoss", "false")
         )
         if source.max_per_trigger:
@@ -161,6 +164,23 @@ def start_query(frame: DataFrame, sink_path: str, checkpoint: str, *, mode: str
     return stream.start()
 
 
+def skip_landed(frame: DataFrame, checkpoint: str) -> None:
+    """Let a query over a landed folder begin with what lands from now on.
+
+    Its checkpoint notes all present files as taken; they are listed but not
+    read. Does nothing more once the checkpoint has a first batch, since the
+    query then continues where it stopped.
+    """
+    if not path_exists(frame.sparkSession, f"{checkpoint}/commits/0"):
+        stream = frame.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, batch_id: None)
+        run_to_end(stream.trigger(availableNow=True).start(), once=True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def run_to_end(query: StreamingQuery, once: bool) -> StreamingQuery:
     """``once``: wait for the drain to finish; else process what exists, then stop."""
     if once:
@@ -208,51 +228,56 @@ class DroppedRows(StreamingQueryListener):
 
 # ---- the alert table ------------------------------------------------------------------------
 def upsert_writer(table_path: str):
-    """foreachBatch function merging a micro-batch into a versioned alert table.
+    """foreachBatch function merging a micro-batch into an alert table that is kept by day of the window.
 
-    Version ``n`` = the newest version before ``n`` minus the groups the batch
-    updated, plus the batch's rows. It depends only on earlier versions and
-    the batch, so re-running batch ``n`` rewrites the same version ``n``.
+    Batch ``n`` writes ``version=n``: only the days that it touches, each as the
+    newest version before ``n`` left it, minus the groups updated, plus the
+    batch's rows. Other days keep their files. A version depends only on earlier
+    ones and the batch, so re-running batch ``n`` gives the same version ``n``.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        previous = _latest_version(spark, table_path, before=batch_id)
-        if previous is not None:
-            current = spark.read.parquet(f"{table_path}/version={previous}")
-            cond = [current[k].eqNullSafe(rows[k]) for k in GROUP_KEY]
-            kept = current.join(rows.select(*GROUP_KEY), cond, "left_anti")
-            rows = kept.unionByName(rows)
-        rows.write.mode("overwrite").parquet(f"{table_path}/version={batch_id}")
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("day", utc_day(F.col("window_start"))).persist()
+        try:
+            days = {str(row.day) for row in rows.select("day").distinct().collect()}
+            kept = [path for day, path in _newest_days(spark, table_path, before=batch_id).items() if day in days]
+            merged = rows
+            if kept:
+                current = spark.read.schema(rows.drop("day").schema).parquet(*kept).withColumn("day", utc_day(F.col("window_start")))
+                cond = [current[k].eqNullSafe(rows[k]) for k in GROUP_KEY]
+                merged = current.join(rows.select(*GROUP_KEY), cond, "left_anti").unionByName(rows)
+            # without rows there is no day, but the files still tell the columns
+            writer = merged.write.partitionBy("day") if days else merged.drop("day").write
+            writer.mode("overwrite").parquet(f"{table_path}/version={batch_id}")
+        finally:
+            rows.unpersist()
 
     return merge
 
 
-def _latest_version(spark: SparkSession, table_path: str, before: int | None = None) -> int | None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return None
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            v = int(name.split("=", 1)[1])
-            if before is None or v < before:
-                versions.append(v)
-    return max(versions) if versions else None
+def _newest_days(spark: SparkSession, table_path: str, before: int | None = None) -> dict[str, str]:
+    """Folder of the newest complete version of each day."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = pattern(table_path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def found(name: str) -> list:
+        return [status.getPath() for status in fs.globStatus(pattern(f"{table_path}/version=*/{name}")) or []]
+
+    complete = {path.getParent().getName() for path in found("_SUCCESS")}
+    newest: dict[str, tuple[int, str]] = {}
+    for path in found("day=*"):
+        version, day = path.getParent().getName(), path.getName().partition("=")[2]
+        number = int(version.partition("=")[2])
+        if version in complete and (before is None or number < before):
+            newest[day] = max(newest.get(day, (number, "")), (number, path.toString()))
+    return {day: path for day, (_, path) in newest.items()}
 
 
 def read_alert_table(spark: SparkSession, table_path: str) -> DataFrame:
-    version = _latest_version(spark, table_path)
-    if version is None:
-        raise ValueError(f"no alert table under {table_path}")
-    return spark.read.parquet(f"{table_path}/version={version}")
+    """The current row of every window group."""
+    days = _newest_days(spark, table_path)
+    return spark.read.parquet(*days.values()) if days else spark.read.parquet(f"{table_path}/version=-1")
 
 
 # ---- quarantine --------------------------------------------------------------------------
