@@ -4,7 +4,8 @@ The guess takes the longest token at each place. A row of tokens is what
 merging in order would give exactly if every two neighbours are, and that is
 checked for all neighbours of a batch at once: going back in time through the
 merges that built the left and the right token, no merge across the border
-may have come first. Words with a failing pair are merged step by step.
+may have come first. Words with a failing pair are merged
+in order, all of a batch together.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ import json
 import re
 import unicodedata
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from anomalog.llm.merging import MergeRanks
 from anomalog.llm.tokens import (
     PLAIN, PieceCache, byte_alphabet, pack_ids, read_definition,
 )
@@ -48,6 +50,7 @@ class Merges:
             self.orders[a, b] = rank * size + made
         keys = np.array([a * size + b for a, b in self.orders], np.int64)
         order = np.argsort(keys)
+        self.ranks = MergeRanks(*zip(*((*pair, made % size) for pair, made in self.orders.items())))
         self.size, self.keys = size, keys[order]
         self.key_ranks = np.array(list(self.orders.values()), np.int64)[order] // size
 
@@ -84,17 +87,14 @@ class Merges:
             at = to
         return found
 
-    def merge(self, word: str) -> list[int]:
-        """Exact merging: the earliest merge first, from left to right."""
-        parts = [self.vocabulary[char] for char in word[:-1]] + [self.vocabulary[word[-1] + self.ending]]
-        while len(parts) > 1:
-            orders = list(map(self.orders.get, zip(parts, parts[1:]), repeat(NEVER)))
-            first = min(orders)
-            if first == NEVER:
-                break
-            at = orders.index(first)
-            parts[at:at + 2] = [first % self.size]
-        return parts
+    def merge(self, words: list[str]) -> list[list[int]]:
+        """Exact merging of many words together: the earliest merge first, from left to right."""
+        vocabulary, ending = self.vocabulary, self.ending
+        symbols = [[*map(vocabulary.__getitem__, word[:-1]), vocabulary[word[-1] + ending]] for word in words]
+        sizes = np.fromiter(map(len, symbols), np.int64, len(words))
+        tokens, left = self.ranks.merge(np.fromiter(chain.from_iterable(symbols), np.int64, int(sizes.sum())), sizes)
+        tokens, stops = tokens.tolist(), np.cumsum(left).tolist()
+        return [tokens[start:stop] for start, stop in zip([0, *stops], stops)]
 
     def encode(self, words: list[str]) -> tuple[list[list[int]], int]:
         """Tokens of each word, and how many words had to be merged exactly."""
@@ -106,8 +106,9 @@ class Merges:
         pairs, which = np.unique(tokens[inner] * self.size + tokens[inner + 1], return_inverse=True)
         good = self.compatible(pairs // self.size, pairs % self.size)
         failing = np.unique(owner[inner[~good[which]]])
-        for n in failing.tolist():
-            guesses[n] = self.merge(words[n])
+        if len(failing):
+            for n, ids in zip(failing.tolist(), self.merge([words[n] for n in failing.tolist()])):
+                guesses[n] = ids
         return guesses, len(failing)
 
 

@@ -8,8 +8,9 @@ is confirmed on the full sets.
 
 Texts with equal sets form one class from the start, so thousands of copies
 cost as much as one. At first each text is tried with its most similar partner
-outside its component only, which joins most groups. Then all similar pairs
-whose texts are still apart are confirmed, so no link is lost.
+outside its component only, which joins most groups. What looks similar but is
+still apart is gathered in clusters, whose full sets are compared in place, so no
+link is lost. Tasks hand on links that join two groups, never all pairs of one.
 
 Pages of one template may fill a bucket without being near-duplicates. Such
 buckets are split by a prefix filter: of two similar sets, the rarest shingles
@@ -38,6 +39,8 @@ HASHES = BANDS * ROWS
 BINS, VALUES = 256, 15
 #: Buckets are dealt into blocks of about so many texts; a group compares one block or two.
 BLOCK = 2000
+#: Clusters are dealt into blocks of about so many shingles, eight bytes each, of full sets.
+VOLUME = 1_000_000
 #: Shingles are counted by their high bits in so many slots, which is enough to tell common from rare ones.
 SLOT_BITS = 18
 #: Set sizes are divided into zones; the largest of a zone is about so many times the smallest.
@@ -150,9 +153,21 @@ def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[np.nda
         yield held
 
 
+def joining(groups: np.ndarray, n: int, others: np.ndarray) -> np.ndarray:
+    """Of text n's partners one for each other group; `groups` are then joined in place."""
+    found, first = np.unique(groups[others], return_index=True)
+    new = found != groups[n]
+    if new.any():
+        groups[np.isin(groups, found)] = groups[n]
+    return others[first[new]]
+
+
 def candidate_pairs(members: DataFrame, threshold: float, best_only: bool) -> DataFrame:
     """Pairs (a, b) of different components whose sketches look similar.
 
+    Either each text's best one only, or enough of them to connect all texts of
+    a block that look similar, which are fewer than its texts.
+
     `members` has bucket, block, doc_id, component, asks, n_shingles, sketch.
     Texts that ask are compared with those that do not, or with each other
     where all ask.
@@ -168,7 +183,7 @@ def candidate_pairs(members: DataFrame, threshold: float, best_only: bool) -> Da
                 group = group.take(pa.array(np.argsort(~asks, kind="stable")))
             ids, labels, sizes = (group.column(n).to_numpy(zero_copy_only=False) for n in (2, 3, 5))
             sketches = np.ascontiguousarray(np.frombuffer(b"".join(group.column(6).to_pylist()), np.uint64).reshape(len(ids), -1).T)
-            filled = lanes(sketches)
+            filled, clusters = lanes(sketches), np.arange(len(ids))
             for n in range(asking):
                 start = asking if asking < len(ids) else n + 1
                 rest = sizes[start:]
@@ -181,6 +196,8 @@ def candidate_pairs(members: DataFrame, threshold: float, best_only: bool) -> Da
                 if best_only and len(others):
                     others = others[[int(np.argmax(likeness[others]))]]
                 others += start
+                if not best_only:
+                    others = joining(clusters, n, others)
                 found.append(np.column_stack([np.minimum(ids[others], ids[n]), np.maximum(ids[others], ids[n])]))
             if len(found) >= 2000:
                 yield batch_of(np.unique(np.concatenate(found), axis=0))
@@ -215,6 +232,54 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(linked("left", "right")).select("a", "b")
 
 
+def links_between(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the components of each group, found on full sets.
+
+    `members` has cluster, block, doc_id, component, asks, shingles; texts that
+    ask are compared as in candidate_pairs. A group gives fewer links than it has texts.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups(batches, 2):
+            asks = group.column(4).to_numpy(zero_copy_only=False)
+            asking, links = int(asks.sum()), []
+            group = group.take(pa.array(np.argsort(~asks, kind="stable")))
+            ids, labels = (group.column(n).to_numpy(zero_copy_only=False).copy() for n in (2, 3))
+            sets = [np.frombuffer(own.as_buffer(), np.uint64) for own in group.column(5)]
+            sizes = np.array([len(own) for own in sets])
+            stops = np.cumsum(sizes)
+            shingle, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+            own = np.zeros(len(shingle), bool)
+            for n in range(asking):
+                start = asking if asking < len(ids) else n + 1
+                rest = sizes[start:]
+                fits = (labels[start:] != labels[n]) & (100 * np.minimum(rest, sizes[n]) >= percent * np.maximum(rest, sizes[n]))
+                if not fits.any():
+                    continue
+                first, mine = stops[start] - sizes[start], numbers[stops[n] - sizes[n]:stops[n]]
+                own[mine] = True
+                common = np.add.reduceat(own[numbers[first:]], stops[start:] - rest - first, dtype=np.int64)
+                own[mine] = False
+                linked = fits & (100 * common >= percent * (rest + sizes[n] - common))
+                links += [(ids[n], ids[other]) for other in joining(labels, n, np.flatnonzero(linked) + start)]
+            yield pa.RecordBatch.from_arrays([pa.array([link[side] for link in links], pa.int64()) for side in (0, 1)], ["a", "b"])
+
+    columns = "cluster", "block", "doc_id", "component", "asks", "shingles"
+    ordered = members.select(*columns).repartition("cluster", "block").sortWithinPartitions("cluster", "block")
+    return ordered.mapInArrow(compare, "a long, b long")
+
+
+def confirm_clusters(pairs: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, tables: Tables) -> DataFrame:
+    """Links between components among texts that pairs connect; large clusters are compared block by block."""
+    clusters = components(pairs, tables).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    members = tables.save(clusters.join(sets, "doc_id").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                          .withColumn("component", F.coalesce("component", "doc_id")))
+    volumes = members.groupBy("cluster").agg(F.ceil(F.sum(F.length("shingles") / 8) / VOLUME).cast("int").alias("blocks"))
+    dealt = members.join(volumes, "cluster").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    block = F.least("own", "other").cast("long") * F.col("blocks") + F.greatest("own", "other")
+    return links_between(dealt.withColumn("block", block).withColumn("asks", F.col("own") <= F.col("other")), percent)
+
+
 def full_sets(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """Shingle hashes, sorted, eight bytes each, of the documents with these ids."""
 
@@ -326,10 +391,11 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, size: int = 5, pe
         members = tables.save(members.join(crowded, "bucket", "left_anti").select(*columns).union(split.select(*columns)))
         tables.drop(keys)
 
-    # components grow by their texts' best partners outside; when none is confirmed, all other pairs are tried
+    # components grow by their texts' best partners outside; when none is confirmed, all that look similar are compared
     apart, best_only = still_apart(), True
     while True:
-        more = tables.save(confirm(tables.save(candidate_pairs(apart, percent / 100, best_only)), sets, percent))
+        pairs = tables.save(candidate_pairs(apart, percent / 100, best_only))
+        more = tables.save(confirm(pairs, sets, percent) if best_only else confirm_clusters(pairs, labels, sets, percent, tables))
         found = not more.isEmpty()
         if found:
             links = links.union(more)

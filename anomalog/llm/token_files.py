@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: A new file is begun beyond so many ids, so a writer holds a few dozen MB.
-FILE_TOKENS = 8_000_000
+#: A new file is begun beyond so many ids, so a writer holds a few MB.
+FILE_TOKENS = 1_000_000
 #: Bits between two entries of a directory.
 STEP = 512
 
@@ -51,6 +51,7 @@ class TokenFile:
     def __init__(self, data: bytes):
         end = data.index(b"\n") + 1
         head, self.levels = json.loads(data[:end]), []
+        self.nulls = head["nulls"]
         self.doc_ids = np.frombuffer(data, "<i8", head["docs"], end)
         end += 8 * head["docs"]
         self.ends = np.frombuffer(data, "<i8", head["docs"], end)
@@ -80,12 +81,14 @@ class TokenFile:
         return found
 
 
-def file_bytes(doc_ids: list[int], ids: list[bytes]) -> bytes:
-    levels = encode_levels(np.frombuffer(b"".join(ids), "<u4"))
-    head = json.dumps({"docs": len(ids), "levels": [len(level[0]) for level in levels]})
-    ends = np.cumsum([len(some) // 4 for some in ids])
-    arrays = [np.array(doc_ids, "<i8"), ends.astype("<i8"), *(array for level in levels for array in level)]
-    return b"".join([head.encode(), b"\n", *(array.tobytes() for array in arrays)])
+def file_parts(doc_ids: list[int | None], ids: list[bytes]) -> Iterator[bytes]:
+    """A file's bytes, part by part; documents without a doc_id come first."""
+    levels, nulls = encode_levels(np.frombuffer(b"".join(ids), "<u4")), doc_ids.count(None)
+    yield json.dumps({"docs": len(ids), "nulls": nulls, "levels": [len(level[0]) for level in levels]}).encode() + b"\n"
+    yield np.array([0] * nulls + doc_ids[nulls:], "<i8").tobytes()
+    yield np.cumsum([len(some) // 4 for some in ids]).astype("<i8").tobytes()
+    for level in levels:
+        yield from (array.tobytes() for array in level)
 
 
 def write_token_files(documents: DataFrame, folder: str, tables) -> DataFrame:
@@ -93,8 +96,7 @@ def write_token_files(documents: DataFrame, folder: str, tables) -> DataFrame:
 
     `documents` is ranged and sorted by doc_id already. Each attempt of a task
     writes files of its own names; only those of the attempt that succeeded
-    are listed. Null ids count as none; rows without doc_id can't be addressed
-    and are refused.
+    are listed. Null ids count as none. Rows without a doc_id come first.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +107,8 @@ def write_token_files(documents: DataFrame, folder: str, tables) -> DataFrame:
         def flush() -> pa.RecordBatch:
             name = f"{uuid.uuid4().hex}.ids"
             with system.open_output_stream(f"{path}/{name}", compression=None) as out:
-                out.write(file_bytes(doc_ids, ids))
+                for some in file_parts(doc_ids, ids):
+                    out.write(some)
             row = [part], [number], [name], [len(ids)], [sum(map(len, ids)) // 4]
             return pa.RecordBatch.from_arrays(
                 [pa.array(value, kind) for value, kind in zip(row, (pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.int64()))],
@@ -114,8 +117,6 @@ def write_token_files(documents: DataFrame, folder: str, tables) -> DataFrame:
         held = 0
         for batch in batches:
             for doc_id, some in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if doc_id is None:
-                    raise ValueError("a document without doc_id can't be addressed")
                 doc_ids.append(doc_id)
                 ids.append(some or b"")
                 held += len(ids[-1]) // 4
@@ -147,8 +148,9 @@ def read_token_files(spark: SparkSession, files: DataFrame, folder: str) -> Data
                 for at in range(0, len(starts), 1000):
                     some = slice(at, at + 1000)
                     ids = [found.ids(a, b).tobytes() for a, b in zip(starts[some].tolist(), found.ends[some].tolist())]
+                    unnamed = np.arange(len(starts))[some] < found.nulls
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(found.doc_ids[some]), pa.array(offset + starts[some]), pa.array(ids, pa.binary())],
+                        [pa.array(found.doc_ids[some], mask=unnamed), pa.array(offset + starts[some]), pa.array(ids, pa.binary())],
                         ["doc_id", "start", "ids"])
 
     spread = placed.repartition(spark.sparkContext.defaultParallelism * 4, "file")

@@ -63,9 +63,14 @@ def test_pages_of_one_template(spark, own_words, monkeypatch):
     def watched(members, threshold, best_only):
         groups = members.groupBy("bucket", "block").count()
         sizes.append(groups.agg({"count": "max"}).first()[0] or 0)
-        return compare(members, threshold, best_only)
+        pairs = compare(members, threshold, best_only)
+        if not best_only:
+            # enough to connect what looks similar in a group, not all its pairs
+            assert pairs.count() < members.count()
+        return pairs
 
     monkeypatch.setattr(minhash, "BLOCK", 50)
+    monkeypatch.setattr(minhash, "VOLUME", 9000)
     monkeypatch.setattr(minhash, "candidate_pairs", watched)
     got = minhash.near_duplicates(spark, table, size=4).collect()
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in got} == components(texts)
@@ -73,6 +78,18 @@ def test_pages_of_one_template(spark, own_words, monkeypatch):
     assert max(sizes) < 3 * minhash.BLOCK
 
 
+def test_links_of_one_large_group_are_few(spark):
+    """Texts just below the threshold, a few of them linked: only links that join two groups are written."""
+    template = random.choices(VOCABULARY, k=100)
+    texts = [" ".join(template + [f"own{n}x{m}" for m in range(13 if n % 40 else 9)]) for n in range(400)]
+    sets = [minhash.shingles(text, 4) for text in texts]
+    rows = [(1, 0, n, n, True, bytearray(own.tobytes())) for n, own in enumerate(sets)]
+    members = spark.createDataFrame(rows, "cluster long, block long, doc_id long, component long, asks boolean, shingles binary")
+    links = minhash.links_between(members, 80).collect()
+    joined = {n: place for n, (_, place) in components(texts).items()}
+    assert len(links) == len(texts) - len(set(joined.values())) and all(joined[link.a] == joined[link.b] for link in links)
+
+
 def test_no_documents(spark, copies):
     assert minhash.near_duplicates(spark, copies[1].limit(0)).isEmpty()
     assert repeats.remove_repeats(spark, copies[1].limit(0)).isEmpty()

@@ -54,7 +54,7 @@ def test_every_id_is_packed_once(spark):
 
 def test_any_range_of_a_token_file_can_be_read():
     ids = np.random.default_rng(1).choice([3, 255, 256, 50_000, 70_000, 2**32 - 1], 5000).astype("<u4")
-    file = token_files.TokenFile(token_files.file_bytes([7, 9], [ids[:1234].tobytes(), ids[1234:].tobytes()]))
+    file = token_files.TokenFile(b"".join(token_files.file_parts([7, 9], [ids[:1234].tobytes(), ids[1234:].tobytes()])))
     for start, stop in ((0, 5000), (0, 0), (511, 513), (512, 1024), (1234, 5000), (4999, 5000)):
         assert file.ids(start, stop).tolist() == ids[start:stop].tolist()
 
@@ -69,3 +69,15 @@ def test_token_files_give_back_all_documents(spark, odd):
         start += len(row.ids) // 4
     none = token_files.write_token_files(ordered.limit(0), folder, Tables(spark, "files"))
     assert token_files.read_token_files(spark, none, folder).isEmpty()
+
+
+def test_token_files_of_rows_without_or_with_equal_ids(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "FILE_TOKENS", 5)
+    rows = [(doc_id, bytearray(np.arange(size, dtype="<u4").tobytes()) if size else None)
+            for doc_id, size in ((None, 3), (None, 4), (None, 0), (-5, 2), (7, 6), (7, 1), (8, 9))]
+    documents = spark.createDataFrame(rows, "doc_id long, ids binary").coalesce(1)
+    folder = shared_folder(spark, "tokens")
+    found = token_files.read_token_files(spark, token_files.write_token_files(documents, folder, Tables(spark, "files")), folder).collect()
+    starts = np.cumsum([0, *(len(ids or b"") // 4 for _, ids in rows)]).tolist()
+    expected = sorted((start, len(ids or b""), str(doc_id)) for start, (doc_id, ids) in zip(starts, rows))
+    assert sorted((row.start, len(row.ids), str(row.doc_id)) for row in found) == expected
