@@ -24,8 +24,11 @@ MOST_LOST = 1 / 3
 SEPARATORS = re.compile(r"(?<=\s)[|>»·•/](?=\s)")
 #: Notices that pages carry whatever they are about.
 NOTICES = re.compile(
-    r"all rights reserved|licensed under|terms of (?:use|service)|privacy policy|cookie|javascript|sign up|log ?in|subscribe|share this",
+    r"\b(?:all rights reserved|licensed under|terms of (?:use|service)|privacy policy|(?:uses?|accept|allow|manage)(?: all| our)? cookies"
+    r"|cookie (?:policy|settings|notice)|(?:enable|requires?|turn on) javascript|javascript (?:is|must be|appears to be) (?:disabled|enabled|required))\b",
     re.IGNORECASE)
+#: Offers of a page's buttons and links; a sentence of so many words may hold one of them.
+OFFERS, SENTENCE_WORDS = re.compile(r"\b(?:sign up|log ?in|subscribe|share this)\b", re.IGNORECASE), 6
 #: Longer lines are prose, even if they mention such a notice.
 NOTICE_WORDS = 20
 #: Words of a line among which distinct ones are counted; a line's last words make no shorter stretch.
@@ -41,8 +44,10 @@ def failing(line: str) -> bool:
     if marks > 2 and 20 * marks > len(line):
         return True
     words = WORD.findall(line)
-    if len(words) <= NOTICE_WORDS and NOTICES.search(line):
-        return True
+    if len(words) <= NOTICE_WORDS:
+        sentence = len(words) >= SENTENCE_WORDS and line.rstrip().endswith((".", "?", "!"))
+        if NOTICES.search(line) or len(OFFERS.findall(line)) > sentence:
+            return True
     entries = len(SEPARATORS.findall(line))
     if entries >= 3 and len(words) <= 5 * entries:
         return True

@@ -161,8 +161,13 @@ def write_archives(pages: DataFrame, folder: str, tables) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, index: DataFrame, folder: str) -> DataFrame:
-    """All records of the indexed files, frame by frame."""
-    frames = index.groupBy("file", "frame").agg(F.count("*").alias("records")).repartition("file").sortWithinPartitions("file", "frame")
+    """All records of the indexed files, frame by frame.
+
+    The list of frames is tiny beside what it names, so Spark is told how many
+    tasks to read with.
+    """
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    frames = index.groupBy("file", "frame").agg(F.count("*").alias("records")).repartition(tasks, "file").sortWithinPartitions("file", "frame")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard

@@ -27,6 +27,15 @@ def test_lines_fail_before_texts_do():
     assert not quality.measure("\n".join(f"{marks} {n}" for n in range(20)))["kept"]
 
 
+def test_notices_go_and_ordinary_sentences_stay():
+    for line in ("She wrote a blog in Paris.", "The analog input was noisy that day.", "She baked a cookie for him.",
+                 "He could not log in because the server was down.", "They subscribe to the view that prices rise."):
+        assert not quality.failing(line)
+    for line in ("Log in", "All rights reserved.", "© 2020 Some Company. All rights reserved.", "This site uses cookies", "Please enable JavaScript",
+                 "By using this site you accept our terms of use and privacy policy.", "Subscribe | Share this"):
+        assert quality.failing(line)
+
+
 def test_long_lines_of_prose_are_kept():
     words = " ".join(topics[name] for name in sorted(topics)).split()
     for size in (5000, 20000):

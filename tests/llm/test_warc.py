@@ -24,3 +24,12 @@ def test_round_trip(spark):
     for entry in index.collect():
         assert warc.read_record(folder, entry.file, entry.frame, entry.offset, entry.length)[0] == entry.page_id
     assert warc.read_archives(spark, index.limit(0), folder).isEmpty()
+
+
+def test_files_are_read_side_by_side(spark, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 1)
+    pages = spark.range(40).selectExpr("id AS page_id", "'u' AS url", "repeat(CAST(id AS string), 600) AS html").repartition(8)
+    tables, folder = Tables(spark, "index"), shared_folder(spark, "archives")
+    index = warc.write_archives(warc.link_repeats(pages, tables), folder, tables)
+    records = warc.read_archives(spark, index, folder).selectExpr("page_id", "spark_partition_id() AS task").collect()
+    assert len(records) == 40 and len({row.task for row in records}) > min(4, index.select("file").distinct().count() // 2)
