@@ -6,9 +6,9 @@ open and so a fitting one for most pieces to come. Documents longer than a
 window first fill whole windows of their own. Each task packs what it reads,
 one piece after the other; nothing is shuffled.
 
-When a task ends, or holds more than OPEN_TOKENS in open windows, it joins
-their contents end to end and cuts them anew, so that one window at most
-stays partly filled.
+Windows stay as this rule filled them. When a task ends, or holds more than
+OPEN_TOKENS in open windows, the fullest are topped up with what the emptiest
+hold, cut to the exact room, so that one window at most stays partly filled.
 """
 
 from __future__ import annotations
@@ -35,6 +35,17 @@ class Packer:
         #: Open windows by level, and their number. Level 0 is a new window, of which there are always some.
         self.open, self.counts, self.held = defaultdict(list), np.zeros(capacity + 1, np.int64), 0
 
+    def take(self, level: int) -> list:
+        """An open window of this level, which is then no longer among them."""
+        self.counts[level] -= 1
+        self.held -= level
+        return self.open[level].pop()
+
+    def keep(self, window: list, level: int) -> None:
+        self.counts[level] += 1
+        self.held += level
+        self.open[level].append(window)
+
     def place(self, piece: tuple) -> list | None:
         """Put a piece shorter than a window into the best one; returns that window if it is now full."""
         size = len(piece[2]) // 4
@@ -44,31 +55,30 @@ class Packer:
         change[-1] = 0
         change[1:] += np.where(counts[1:top + 1] > 0, 1 - 2 * counts[1:top + 1], 4 * counts.sum() + 4)
         level = top - int(np.argmin(change[::-1]))
-        window = self.open[level].pop() if level else []
-        counts[level] -= level > 0
+        window = self.take(level) if level else []
         window.append(piece)
         if level + size == self.capacity:
-            self.held -= level
             return window
-        self.held += size
-        self.open[level + size].append(window)
-        counts[level + size] += 1
+        self.keep(window, level + size)
         return None
 
-    def close(self) -> Iterator[list]:
-        """Join what open windows hold and cut it into windows; only the last can be short."""
-        window, room = [], 4 * self.capacity
-        for level in sorted(self.open, reverse=True):
-            for doc_id, start, ids, tokens in (piece for old in self.open[level] for piece in old):
-                while ids:
-                    window.append((doc_id, start, ids[:room], tokens))
-                    start, ids, room = start + room // 4, ids[room:], room - len(window[-1][2])
-                    if not room:
-                        yield window
-                        window, room = [], 4 * self.capacity
-        if window:
+    def top_up(self, held: int = 0) -> Iterator[list]:
+        """Fill the fullest open windows from the emptiest until at most `held` ids are left; only the last can be short."""
+        while self.held > held:
+            level = int(np.flatnonzero(self.counts)[-1])
+            window = self.take(level)
+            while level < self.capacity and self.held:
+                least = int(np.flatnonzero(self.counts)[0])
+                donor = self.take(least)
+                doc_id, start, ids, tokens = donor.pop()
+                moved = min(self.capacity - level, len(ids) // 4)
+                window.append((doc_id, start, ids[:4 * moved], tokens))
+                if 4 * moved < len(ids):
+                    donor.append((doc_id, start + moved, ids[4 * moved:], tokens))
+                if donor:
+                    self.keep(donor, least - moved)
+                level += moved
             yield window
-        self.__init__(self.capacity)
 
 
 def pack(documents: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -104,11 +114,11 @@ def pack(documents: DataFrame, capacity: int = 2048) -> DataFrame:
                 if whole < tokens and (full := packer.place((doc_id, whole, ids[4 * whole:], tokens))):
                     seal(full)
                 if packer.held > OPEN_TOKENS:
-                    for window in packer.close():
+                    for window in packer.top_up(OPEN_TOKENS // 2):
                         seal(window)
                 if len(rows) >= 2000:
                     yield batch_of_rows()
-        for window in packer.close():
+        for window in packer.top_up():
             seal(window)
         if rows:
             yield batch_of_rows()

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled texts to fit on at most, and cues to keep; both bound what reaches Spark's driver.
-SAMPLE, CUES = 20_000, 400
+#: Labelled texts to fit on at most, which bounds what reaches Spark's driver.
+SAMPLE = 20_000
 #: A cue occurs in so many toxic training texts at least, and such a share of its texts is toxic.
 SUPPORT, TRUST = 6, 0.9
 #: Lengths of word beginnings that can be cues; each is written with a star.
@@ -47,7 +47,7 @@ def patterns(text: str) -> dict[str, bool]:
 
 
 def find_cues(sample: DataFrame) -> dict[str, float]:
-    """The strongest cues of (text, toxic) rows, each with the share of its texts that are toxic."""
+    """All cues of (text, toxic) rows, each with the share of its texts that are toxic."""
 
     @F.arrow_udf("array<string>")
     def all_forms(texts: pa.Array) -> pa.Array:
@@ -56,9 +56,8 @@ def find_cues(sample: DataFrame) -> dict[str, float]:
     counts = (sample.select("toxic", F.explode(all_forms("text")).alias("cue"))
               .groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts")))
     trust = (F.col("toxic") + 0.5) / (F.col("texts") + 1)
-    best = (counts.where(F.col("toxic") >= SUPPORT).withColumn("trust", trust).where(F.col("trust") >= TRUST)
-            .orderBy(F.col("toxic").desc(), "cue").limit(CUES))
-    return {row.cue: row.trust for row in best.collect()}
+    best = counts.where(F.col("toxic") >= SUPPORT).withColumn("trust", trust).where(F.col("trust") >= TRUST)
+    return {row.cue: row.trust for row in best.orderBy(F.col("toxic").desc(), "cue").collect()}
 
 
 @dataclass

@@ -52,6 +52,28 @@ def test_every_id_is_packed_once(spark):
     assert sum(sum(n for _, n in places) < 16 for places in windows.values()) <= 2
 
 
+def test_windows_stay_as_they_were_filled():
+    """Topping up cuts only what the emptiest windows hold, and can stop early."""
+    chance = np.random.default_rng(4)
+    packer, full, sizes = packing.Packer(256), [], chance.integers(1, 256, 3000)
+    for n, size in enumerate(sizes):
+        if window := packer.place((n, 0, bytes(4 * int(size)), int(size))):
+            full.append(window)
+    held = packer.held
+    assert held == sum(sizes) - 256 * len(full)
+    some = list(packer.top_up(held // 2))
+    assert held // 2 - 256 < packer.held <= held // 2 and packer.held == held - 256 * len(some)
+    windows = full + some + list(packer.top_up())
+    assert packer.held == 0 and not packer.counts.any()
+    assert len(windows) == -(-sum(sizes) // 256)
+    pieces = sorted((doc_id, start, len(ids) // 4) for window in windows for doc_id, start, ids, _ in window)
+    for n, size in enumerate(sizes):
+        own = [(start, length) for doc_id, start, length in pieces if doc_id == n]
+        assert [start for start, _ in own] == [sum(length for _, length in own[:k]) for k in range(len(own))]
+        assert sum(length for _, length in own) == size
+    assert len(pieces) < len(sizes) + len(windows) - len(full) + 200
+
+
 def test_any_range_of_a_token_file_can_be_read():
     ids = np.random.default_rng(1).choice([3, 255, 256, 50_000, 70_000, 2**32 - 1], 5000).astype("<u4")
     file = token_files.TokenFile(b"".join(token_files.file_parts([7, 9], [ids[:1234].tobytes(), ids[1234:].tobytes()])))
