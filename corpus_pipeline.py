@@ -13,32 +13,34 @@ from anomalog.llm import minhash, quality, queries, repeats, toxicity
 from anomalog.llm.storage import bound_batches, shared_folder
 
 
-def with_text(documents: DataFrame, text: F.Column, columns: list[str]) -> DataFrame:
-    """The documents with another text, and n_chars in line with it."""
-    changed = documents.withColumn("text", text)
-    if "n_chars" in columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return changed.select(*columns)
+def fold(docs: DataFrame) -> DataFrame:
+    """The documents as doc_id, text and `row`, all other columns and the given doc_id, so that no name can clash.
 
-
-def name_all(docs: DataFrame) -> DataFrame:
-    """The documents with their doc_id kept as `_given`; those without one are known by a hash of their text.
-
-    Such hashes start at 2**62, so that of equal texts one with an id of its own comes first.
+    Those without an id are known by a hash of their text. Such hashes start at 2**62, so that of equal
+    texts one with an id of its own comes first.
     """
     hashed = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
-    return docs.withColumn("_given", F.col("doc_id")).withColumn("doc_id", F.coalesce("doc_id", hashed))
+    others = F.struct(*[name for name in docs.columns if name != "text"])
+    return docs.select(F.coalesce("doc_id", hashed).alias("doc_id"), "text", others.alias("row"))
+
+
+def unfold(folded: DataFrame, docs: DataFrame) -> DataFrame:
+    """Folded documents in the columns that `docs` has."""
+    return folded.select(*[F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns])
 
 
-def given_names(docs: DataFrame, columns: list[str]) -> DataFrame:
-    return docs.withColumn("doc_id", F.col("_given")).select(*columns)
+def count_chars(docs: DataFrame) -> DataFrame:
+    """The documents with n_chars, where they have it, in line with their changed texts."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop failing lines, and documents that are too short, too repetitive or mostly such lines."""
     bound_batches(spark)
-    judged = docs.withColumn("_judged", quality.judge("text")).where("_judged.kept")
-    return with_text(judged, F.col("_judged.cleaned"), docs.columns)
+    judged = fold(docs).withColumn("judged", quality.judge("text")).where("judged.kept")
+    return count_chars(unfold(judged.withColumn("text", F.col("judged.cleaned")), docs))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,17 +56,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Documents without an id are compared as well, and keep none.
     """
     bound_batches(spark)
-    named = name_all(docs)
-    kept = minhash.near_duplicates(spark, named).where("doc_id = component_id").select("doc_id")
-    return given_names(named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]), docs.columns)
+    folded = fold(docs)
+    kept = minhash.near_duplicates(spark, folded).where("doc_id = component_id").select("doc_id")
+    return unfold(folded.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]), docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once; characters cut in half go as well."""
     bound_batches(spark)
-    trimmed = given_names(repeats.remove_repeats(spark, name_all(docs)), [*docs.columns, "kept", "n_spans"])
+    trimmed = repeats.remove_repeats(spark, fold(docs))
     left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    return with_text(trimmed, F.when(F.col("n_spans") > 0, left).otherwise(F.col("text")), docs.columns)
+    return count_chars(unfold(trimmed.withColumn("text", F.when(F.col("n_spans") > 0, left).otherwise(F.col("text"))), docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
