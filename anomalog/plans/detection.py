@@ -8,6 +8,7 @@ compiled into column expressions.
 
 from __future__ import annotations
 
+import datetime
 import logging
 from dataclasses import replace
 
@@ -421,6 +422,29 @@ def train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def holdout_evaluation(spark: SparkSession, data_dir: str,
+                       cut: datetime.datetime = datetime.datetime(2024, 3, 9, tzinfo=datetime.timezone.utc)) -> DataFrame:
+    """Fit on the groups that start before `cut`, and judge the detector on the later ones.
+
+    In-sample figures say little about traffic to come. Later groups with a level that
+    training never saw, without a full set of features or without a label are left out.
+    """
+    checkpoint_root(spark)
+    groups = labelled_groups(spark, data_dir).checkpoint(eager=True)
+    detector, trained = fit(groups.where(F.col("window_start") < F.lit(cut)))
+    later = detector.score(groups.where(F.col("window_start") >= F.lit(cut)))
+    return evaluate(evaluated_groups(later)).select(
+        F.lit(trained.count()).alias("train_groups"),
+        F.col("n_groups").alias("test_groups"),
+        "attacks",
+        "flagged",
+        "flagged_attacks",
+        F.lit(detector.threshold).alias("threshold"),
+        "accuracy",
+        "weighted_f1",
+    )
+
+
 def import_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a saved MLlib pipeline and its threshold file into the detector tables, and score groups with both.
 

@@ -14,7 +14,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anomalog.config import WATERMARK_DELAY, scratch_path
+from anomalog.config import WATERMARK_DELAY, checkpoint_root, scratch_path
+from anomalog.operators import accounting
 from anomalog.operators.alerts import gate_alerts as gate
 from anomalog.operators.features import GROUP_KEY
 from anomalog.operators.metrics import volume_reduction as reduction_of
@@ -274,3 +275,9 @@ def dedupe_log_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message of the live topic once: producers that retry send it again at a new offset."""
     passed = pass_on_once(spark, _topic(spark, data_dir), scratch_path(spark, "passed-on"))
     return passed.select("topic", "partition", "offset", "timestamp", "key", "value")
+
+
+def account_for_messages(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
+    """How many messages of each partition were lost, unreadable, not scorable, quiet or flagged."""
+    checkpoint_root(spark)
+    return accounting.account_for_messages(load_table(spark, data_dir, "log_messages"), stored_detector(spark, data_dir, detector_id))
