@@ -75,10 +75,12 @@ def list_strings(documents: DataFrame, stretches: DataFrame) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         half = LENGTH // 2
         for batch in batches:
-            for doc_id, text, ranges in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            for doc_id, text, ranges in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 running = hashing.sums(utf8(text))
-                starts = np.concatenate([np.arange(part["first"], part["last"] + 1) for part in ranges])
-                alone = np.repeat([part["alone"] for part in ranges], [part["last"] + 1 - part["first"] for part in ranges])
+                first, last, alone = (ranges.values.field(name).to_numpy(zero_copy_only=False) for name in ("first", "last", "alone"))
+                sizes = last - first + 1
+                starts = np.arange(sizes.sum()) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
+                alone = np.repeat(alone, sizes)
                 left = hashing.spans(running, starts, starts + half).view(np.int64)
                 right = hashing.spans(running, starts + half, starts + 2 * half).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
@@ -114,13 +116,16 @@ def repeated_ranges(documents: DataFrame, tables: Tables) -> DataFrame:
     return ranges
 
 
-def cut(data: bytes, ranges: list[dict] | None) -> tuple[bytes, int]:
-    """The bytes outside all strings that start in the ranges, and how many runs were cut out."""
+def cut(data: bytes, ranges: pa.StructArray | None) -> tuple[bytes, int]:
+    """The bytes outside all strings that start in the ranges, and how many runs were cut out.
+
+    A long text can have a range for nearly each of its bytes, so they stay in Arrow's columns.
+    """
     if not ranges:
         return data, 0
     edge = np.zeros(len(data) + 1, np.int32)
-    np.add.at(edge, [part["first"] for part in ranges], 1)
-    np.add.at(edge, [part["last"] + LENGTH for part in ranges], -1)
+    np.add.at(edge, ranges.field("first").to_numpy(), 1)
+    np.add.at(edge, ranges.field("last").to_numpy() + LENGTH, -1)
     gone = np.cumsum(edge[:-1]) > 0
     runs = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
     return np.frombuffer(data, np.uint8)[~gone].tobytes(), runs
@@ -138,7 +143,7 @@ def remove_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
     @F.arrow_udf("struct<kept: binary, n_spans: bigint>")
     def trim(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        rows = [cut((text.as_py() or "").encode(), some.as_py()) for text, some in zip(texts, ranges)]
+        rows = [cut((text.as_py() or "").encode(), some.values) for text, some in zip(texts, ranges)]
         return pa.array([{"kept": kept, "n_spans": runs} for kept, runs in rows],
                         pa.struct([("kept", pa.binary()), ("n_spans", pa.int64())]))
 
