@@ -25,6 +25,7 @@ from anomalog.operators.detector import (
 )
 from anomalog.operators.detector import load_detector as load_saved
 from anomalog.operators.detector import save_detector as store
+from anomalog.operators.drift import daily_profile
 from anomalog.operators.evidence import detection_by_threat as count_by_threat
 from anomalog.operators.features import GROUP_KEY, tumbling_features, usable_records
 from anomalog.operators.labels import attach_labels as join_labels
@@ -67,7 +68,7 @@ from anomalog.operators.training import (
     scaled_features,
     trainable_groups,
 )
-from anomalog.plans.windows import file_groups, labelled_groups
+from anomalog.plans.windows import file_groups, labelled_groups, topic_records
 from anomalog.sources.tables import load_table
 
 log = logging.getLogger(__name__)
@@ -235,6 +236,14 @@ def unscored_groups(spark: SparkSession, data_dir: str, detector_id: int = DEFAU
     return groups.select(*GROUP_KEY, reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
+def detector_drift(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
+    """Log files and live traffic day by day as a detector sees them."""
+    columns = [*GROUP_KEY, "log_count", "avg_bytes_transferred", "max_message_length"]
+    stored = file_groups(spark, data_dir).select(F.lit("log_lines").alias("source"), *columns)
+    live = tumbling_features(topic_records(spark, data_dir)).select(F.lit("log_messages").alias("source"), *columns)
+    return daily_profile(stored.union(live), stored_detector(spark, data_dir, detector_id))
+
+
 def compare_detectors(spark: SparkSession, data_dir: str, old_id: int = 1, new_id: int = 2) -> DataFrame:
     """Groups whose flag differs between two stored detectors.
 

@@ -25,6 +25,7 @@ from anomalog.operators.labels import (
 from anomalog.operators.labels import (
     read_labels as decode_labels,
 )
+from anomalog.operators.noise import noise_patterns as count_patterns
 from anomalog.sources.logs import decode_messages as decode_topic
 from anomalog.sources.logs import parse_log_lines, parse_messages
 from anomalog.sources.logs import parse_logs as parse_text
@@ -201,6 +202,11 @@ def label_alignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_alignment(_log_lines(spark, data_dir), read_labels(spark, data_dir))
 
 
+def noise_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which message patterns make up the log volume, and whether they are ever attacks."""
+    return count_patterns(_log_lines(spark, data_dir), read_labels(spark, data_dir))
+
+
 def replay_messages(log_lines: DataFrame) -> DataFrame:
     """One unkeyed message per stored line; the value is the line as UTF-8."""
     return log_lines.select(
@@ -227,6 +233,7 @@ __all__ = [
     "read_labels",
     "attach_labels",
     "label_alignment_check",
+    "noise_patterns",
     "replay_messages",
     "export_labelled_lines",
 ]
