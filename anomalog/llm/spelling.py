@@ -98,13 +98,15 @@ def near_words(words: DataFrame) -> DataFrame:
     """(word, n, near, near_n) for every two words of a (word, n) table one edit apart, in both directions.
 
     An edit is one inserted, deleted or replaced character. Words must be
-    distinct, not empty, and made of the letters that count_words finds.
+    distinct, not empty, and made of the letters that count_words finds. Each has
+    many keys, which Spark's estimate of the table's size leaves out, so the join
+    is named.
     """
     keyed = words.select("word", "n", F.posexplode(join_keys("word")).alias("at", "key"))
     longer = F.col("at") >= 2 * len(SPARED)
     short = keyed.where(~longer).select("key", "word", "n")
     other = keyed.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"), longer.alias("longer"))
-    links = (short.join(other, "key")
+    links = (short.join(other.hint("merge"), "key")
              .where((F.col("longer") | (F.col("word") < F.col("near"))) & (F.levenshtein("word", "near", 1) == 1))
              .select("word", "n", "near", "near_n").distinct())
     return links.union(links.select("near", "near_n", "word", "n"))
@@ -116,12 +118,13 @@ def group_variants(words: DataFrame, tables: Tables, ratio: int = 2) -> DataFram
     `form` is the most frequent near word, of equals the first by code points,
     if it occurs `ratio` times as often at least, else null; `form_n` its count.
     `root` follows forms to the last one, and is the word itself without any.
-    `n_near` counts near words.
+    `n_near` counts near words. Saved words are far smaller than in memory, so no
+    join here is left to a guess by size.
     """
     words = tables.save(words)
     best = near_words(words).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("rank"), "near")).alias("best"))
-    found = words.join(best, "word", "left")
+    found = words.join(best.hint("merge"), "word", "left")
     usual = -F.col("best.rank") >= ratio * F.col("n")
     formed = tables.save(found.select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(usual, F.col("best.near")).alias("form"),
@@ -131,11 +134,11 @@ def group_variants(words: DataFrame, tables: Tables, ratio: int = 2) -> DataFram
     roots = tables.save(formed.where("form is not null").select("word", F.col("form").alias("root")))
     while True:
         ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        after = tables.save(roots.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root"),
+        after = tables.save(roots.join(ahead.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"),
                                                                      F.col("next").isNotNull().alias("moved")))
         tables.drop(roots)
         roots = after.select("word", "root")
         if after.where("moved").isEmpty():
             break
-    return formed.join(roots, "word", "left").select(
+    return formed.join(roots.hint("merge"), "word", "left").select(
         "word", "n", "n_near", "form", "form_n", F.coalesce("root", "word").alias("root"))

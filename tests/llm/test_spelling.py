@@ -1,5 +1,7 @@
 """Spelling variants against a comparison of all pairs, on made-up words."""
 
+import contextlib
+import io
 import random
 from collections import Counter
 from itertools import product
@@ -70,3 +72,10 @@ def test_counts_on_odd_texts(spark, odd):
 def test_no_words(spark, texts):
     documents = spark.createDataFrame([(text, 1) for text in texts], "text string, word int")
     assert queries.group_spellings(spark, documents).collect() == []
+
+
+def test_keys_of_words_are_not_broadcast(spark):
+    words = spark.createDataFrame([("abbey", 1), ("abby", 2)], "word string, n long")
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        spelling.near_words(words).explain()
+    assert "SortMergeJoin" in plan.getvalue() and "Broadcast" not in plan.getvalue()
