@@ -44,8 +44,10 @@ def attach_labels(log_lines: DataFrame, labels: DataFrame) -> DataFrame:
     """Inner-join log lines with their sidecar labels on (file, line number).
 
     Both sides are as large as the logs, so this is a shuffle join on a nearly
-    unique key (no skew); copies of a log row each keep their label.
+    unique key (no skew); copies of a log row each keep their label. The join is
+    named, because labels compress so well that Spark takes them for a small table.
     """
+    labels = labels.hint("merge")
     joined = log_lines.join(
         labels,
         (log_lines["file_name"] == labels["log_file"]) & (log_lines["line_no"] == labels["line_no"]),
@@ -66,12 +68,12 @@ def label_alignment(log_lines: DataFrame, labels: DataFrame) -> DataFrame:
     """Per log file: distinct log line numbers, sidecar rows and unlabelled lines.
 
     ``aligned`` is true when both counts agree and every log line has a label.
-    Everything is aggregated per file before the join, so the join is between
-    two tables with one row per file.
+    Lines are matched by a shuffle join. All else is aggregated per file first, so
+    the second join is between two tables with one row per file.
     """
     log_nums = log_lines.select("file_name", "line_no").distinct()
     lab = labels.select(F.col("log_file").alias("file_name"), "line_no", "label")
-    per_line = log_nums.join(lab, ["file_name", "line_no"], "left").groupBy("file_name").agg(
+    per_line = log_nums.join(lab.hint("merge"), ["file_name", "line_no"], "left").groupBy("file_name").agg(
         F.count("*").alias("n_log"),
         F.count_if(F.col("label").isNull()).alias("unlabelled"),
     )
