@@ -13,6 +13,7 @@ from anomalog.plans import detection, logs, windows
 JOBS = [
     detection.accuracy,
     logs.attach_labels,
+    detection.calibrate_threshold_exact,
 ]
 
 
