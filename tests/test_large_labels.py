@@ -14,6 +14,7 @@ JOBS = [
     detection.accuracy,
     logs.attach_labels,
     detection.calibrate_threshold_exact,
+    detection.cluster_profile,
 ]
 
 
