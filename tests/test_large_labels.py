@@ -15,6 +15,7 @@ JOBS = [
     logs.attach_labels,
     detection.calibrate_threshold_exact,
     detection.cluster_profile,
+    detection.detection_by_threat,
 ]
 
 
