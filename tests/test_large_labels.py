@@ -16,6 +16,7 @@ JOBS = [
     detection.calibrate_threshold_exact,
     detection.cluster_profile,
     detection.detection_by_threat,
+    detection.evaluate_detector,
 ]
 
 
