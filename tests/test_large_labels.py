@@ -17,6 +17,7 @@ JOBS = [
     detection.cluster_profile,
     detection.detection_by_threat,
     detection.evaluate_detector,
+    logs.export_labelled_logs,
 ]
 
 
