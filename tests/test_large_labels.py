@@ -18,6 +18,7 @@ JOBS = [
     detection.detection_by_threat,
     detection.evaluate_detector,
     logs.export_labelled_logs,
+    detection.fit_clusters,
 ]
 
 
