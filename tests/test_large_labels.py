@@ -19,6 +19,7 @@ JOBS = [
     detection.evaluate_detector,
     logs.export_labelled_logs,
     detection.fit_clusters,
+    detection.holdout_evaluation,
 ]
 
 
