@@ -20,6 +20,7 @@ JOBS = [
     logs.export_labelled_logs,
     detection.fit_clusters,
     detection.holdout_evaluation,
+    detection.index_levels,
 ]
 
 
