@@ -21,6 +21,7 @@ JOBS = [
     detection.fit_clusters,
     detection.holdout_evaluation,
     detection.index_levels,
+    logs.label_alignment_check,
 ]
 
 
