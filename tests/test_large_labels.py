@@ -22,6 +22,7 @@ JOBS = [
     detection.holdout_evaluation,
     detection.index_levels,
     logs.label_alignment_check,
+    windows.labelled_windows,
 ]
 
 
