@@ -26,7 +26,8 @@ def noise_patterns(log_lines: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``labels`` is the result of read_labels. Every line counts: unreadable
     ones have null fields and form a group of their own. Labels are counted
-    per line before the join, so a repeated label adds no record.
+    per line before the join, so a repeated label adds no record. There are as
+    many as lines, so they are never broadcast.
     """
     marks = labels.groupBy(F.col("log_file").alias("file_name"), "line_no").agg(
         F.count_if(F.col("label") == 1).alias("attacks"), F.count_if(F.col("label") == 0).alias("benign")
@@ -34,7 +35,7 @@ def noise_patterns(log_lines: DataFrame, labels: DataFrame) -> DataFrame:
     lines = parse_log_lines(log_lines).select(
         "file_name", "line_no", "logger", "level", message_pattern(F.col("message")).alias("pattern"), size("raw").alias("size")
     )
-    patterns = lines.join(marks, ["file_name", "line_no"], "left").groupBy("logger", "level", "pattern").agg(
+    patterns = lines.join(marks.hint("merge"), ["file_name", "line_no"], "left").groupBy("logger", "level", "pattern").agg(
         F.count("*").alias("records"),
         F.sum("size").alias("volume_bytes"),
         F.coalesce(F.sum("attacks"), F.lit(0)).alias("attacks"),

@@ -23,6 +23,7 @@ JOBS = [
     detection.index_levels,
     logs.label_alignment_check,
     windows.labelled_windows,
+    logs.noise_patterns,
 ]
 
 
