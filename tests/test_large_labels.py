@@ -24,6 +24,7 @@ JOBS = [
     logs.label_alignment_check,
     windows.labelled_windows,
     logs.noise_patterns,
+    detection.weighted_f1,
 ]
 
 
