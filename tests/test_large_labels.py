@@ -25,6 +25,7 @@ JOBS = [
     windows.labelled_windows,
     logs.noise_patterns,
     detection.weighted_f1,
+    detection.scale_features,
 ]
 
 
