@@ -26,6 +26,7 @@ JOBS = [
     logs.noise_patterns,
     detection.weighted_f1,
     detection.scale_features,
+    detection.threshold_sweep,
 ]
 
 
