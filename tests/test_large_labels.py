@@ -27,6 +27,7 @@ JOBS = [
     detection.weighted_f1,
     detection.scale_features,
     detection.threshold_sweep,
+    detection.train_detector,
 ]
 
 
