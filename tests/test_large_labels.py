@@ -28,6 +28,7 @@ JOBS = [
     detection.scale_features,
     detection.threshold_sweep,
     detection.train_detector,
+    detection.client_anomaly_history,
 ]
 
 
