@@ -29,6 +29,7 @@ JOBS = [
     detection.threshold_sweep,
     detection.train_detector,
     detection.client_anomaly_history,
+    detection.confusion_counts,
 ]
 
 
