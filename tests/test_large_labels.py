@@ -30,6 +30,7 @@ JOBS = [
     detection.train_detector,
     detection.client_anomaly_history,
     detection.confusion_counts,
+    detection.fit_detector,
 ]
 
 
