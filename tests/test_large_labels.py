@@ -31,6 +31,7 @@ JOBS = [
     detection.client_anomaly_history,
     detection.confusion_counts,
     detection.fit_detector,
+    detection.import_saved_model,
 ]
 
 
