@@ -32,6 +32,7 @@ JOBS = [
     detection.confusion_counts,
     detection.fit_detector,
     detection.import_saved_model,
+    windows.window_label,
 ]
 
 
