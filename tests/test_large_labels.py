@@ -33,6 +33,7 @@ JOBS = [
     detection.fit_detector,
     detection.import_saved_model,
     windows.window_label,
+    detection.scored_training_groups,
 ]
 
 
