@@ -5,6 +5,7 @@ import json
 import pathlib
 import subprocess
 import sys
+from dataclasses import replace
 
 import pytest
 
@@ -93,3 +94,11 @@ echo_to_console(spark.range(25).selectExpr("concat('document-', id) AS document"
 def test_other_window_lengths(spark, data_root):
     longer = file_groups(spark, f"{data_root}/sf0.001", "1 minute").collect()
     assert longer and all((row.window_end - row.window_start).seconds == 60 for row in longer)
+
+
+def test_window_state_has_the_partitions_of_its_source(spark, folder_topic, tmp_path):
+    source, detector = replace(live._topic(spark, folder_topic), min_partitions=3), live.stored_detector(spark, folder_topic)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    live.run_scoring_stream(spark, source, detector, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert {path.name for path in tmp_path.glob("checkpoint/state/0/[0-9]*")} == {"0", "1", "2"}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
