@@ -21,7 +21,7 @@ from anomalog.operators.features import GROUP_KEY
 from anomalog.operators.metrics import volume_reduction as reduction_of
 from anomalog.plans.detection import DEFAULT_DETECTOR_ID, stored_detector
 from anomalog.sources.logs import parse_messages
-from anomalog.sources.tables import is_folder, load_table, table_path
+from anomalog.sources.tables import is_folder, load_table, table_path, tasks_for
 from anomalog.streaming.deduplicate import pass_on_once
 from anomalog.streaming.live import (
     DroppedRows,
@@ -58,8 +58,8 @@ def topic_source(spark: SparkSession, data_dir: str, name: str = "log_messages",
 
 
 def _topic(spark: SparkSession, data_dir: str) -> MessageSource:
-    # One landed file is one split; spread each micro-batch over the cores.
-    return topic_source(spark, data_dir, min_partitions=spark.sparkContext.defaultParallelism)
+    # One landed file is one split; spread each micro-batch over the cores, in parts that stay small.
+    return topic_source(spark, data_dir, min_partitions=tasks_for(spark, table_path(data_dir, "log_messages")))
 
 
 def run_scoring_stream(

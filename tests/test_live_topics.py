@@ -11,9 +11,14 @@ import pytest
 
 from anomalog.plans import live, logs
 from anomalog.plans.windows import file_groups
+from anomalog.sources import tables
 from anomalog.sources.logs import parse_logs
 
 KEY = ("window_start", "client_ip", "level")
+#: Jobs that read the whole topic as one micro-batch.
+SIZED = [
+    live.quarantine_bad_logs,
+]
 
 
 def rows(df):
@@ -96,6 +101,25 @@ def test_other_window_lengths(spark, data_root):
     assert longer and all((row.window_end - row.window_start).seconds == 60 for row in longer)
 
 
+class Subscribed(Exception):
+    """Ends a live job once it is known how it reads its topic."""
+
+
+@pytest.mark.parametrize("job", SIZED, ids=lambda job: job.__name__)
+def test_tasks_grow_in_number_not_in_size(spark, folder_topic, monkeypatch, job):
+    def stop(spark, source):
+        raise Subscribed(source)
+
+    cores = spark.sparkContext.defaultParallelism
+    size = sum(file.stat().st_size for file in pathlib.Path(folder_topic, "log_messages.parquet").glob("*.parquet"))
+    monkeypatch.setattr(live, "read_message_stream", stop)
+    for task_bytes, least in ((size, cores), (size // (3 * cores), 3 * cores)):
+        monkeypatch.setattr(tables, "TASK_BYTES", task_bytes)
+        with pytest.raises(Subscribed) as found:
+            job(spark, folder_topic)
+        assert least <= found.value.args[0].min_partitions <= least + cores
+
+
 def test_window_state_has_the_partitions_of_its_source(spark, folder_topic, tmp_path):
     source, detector = replace(live._topic(spark, folder_topic), min_partitions=3), live.stored_detector(spark, folder_topic)
     before = spark.conf.get("spark.sql.shuffle.partitions")
