@@ -10,6 +10,7 @@ re-computation.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,9 @@ from anomalog.streaming.replay import differing_groups, late_rows_by_group, repl
 
 log = logging.getLogger(__name__)
 
+#: Micro-batches in which the resumed job takes the topic.
+RESUMED_BATCHES = 4
+
 SERVE_COLUMNS = ("window_start", "client_ip", "level", "log_count", "anomaly_score", "flagged", "key", "value")
 
 
@@ -205,8 +209,13 @@ def resume_scoring(spark: SparkSession, source: MessageSource, detector, base: s
 
 
 def resume_stream(spark: SparkSession, data_dir: str, detector_id: int = DEFAULT_DETECTOR_ID) -> DataFrame:
-    """The scoring job stopped after its first micro-batch and resumed; each file of the topic is one micro-batch."""
-    source = topic_source(spark, data_dir, max_per_trigger=1, min_partitions=spark.sparkContext.defaultParallelism)
+    """The scoring job stopped after its first micro-batch and resumed.
+
+    The topic's files are dealt to at most RESUMED_BATCHES micro-batches, since each has its price whatever it holds.
+    """
+    topic = _topic(spark, data_dir)
+    files = len(load_table(spark, data_dir, "log_messages").inputFiles())
+    source = replace(topic, max_per_trigger=max(1, -(-files // RESUMED_BATCHES)))
     return resume_scoring(spark, source, stored_detector(spark, data_dir, detector_id), scratch_path(spark, "resume"))
 
 

@@ -126,3 +126,13 @@ def test_window_state_has_the_partitions_of_its_source(spark, folder_topic, tmp_
     live.run_scoring_stream(spark, source, detector, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
     assert {path.name for path in tmp_path.glob("checkpoint/state/0/[0-9]*")} == {"0", "1", "2"}
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_many_files_are_resumed_in_few_batches(spark, folder_topic, tmp_path, monkeypatch):
+    for name in ("detectors", "detector_centers"):
+        spark.read.parquet(f"{folder_topic}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.read.parquet(f"{folder_topic}/log_messages.parquet").limit(90).repartition(9).write.parquet(f"{tmp_path}/log_messages.parquet")
+    sources = []
+    monkeypatch.setattr(live, "resume_scoring", lambda spark, source, detector, base: sources.append(source))
+    live.resume_stream(spark, str(tmp_path))
+    assert sources[0].max_per_trigger == 3
