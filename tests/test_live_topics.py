@@ -18,6 +18,7 @@ KEY = ("window_start", "client_ip", "level")
 #: Jobs that read the whole topic as one micro-batch.
 SIZED = [
     live.quarantine_bad_logs,
+    live.alert_payload,
 ]
 
 
