@@ -19,6 +19,7 @@ KEY = ("window_start", "client_ip", "level")
 SIZED = [
     live.quarantine_bad_logs,
     live.alert_payload,
+    live.gate_alerts,
 ]
 
 
