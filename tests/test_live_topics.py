@@ -20,6 +20,7 @@ SIZED = [
     live.quarantine_bad_logs,
     live.alert_payload,
     live.gate_alerts,
+    live.write_alert_stream,
 ]
 
 
