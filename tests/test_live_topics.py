@@ -21,6 +21,7 @@ SIZED = [
     live.alert_payload,
     live.gate_alerts,
     live.write_alert_stream,
+    live.run_stream,
 ]
 
 
