@@ -22,6 +22,7 @@ SIZED = [
     live.gate_alerts,
     live.write_alert_stream,
     live.run_stream,
+    live.score_stream,
 ]
 
 
