@@ -23,6 +23,7 @@ SIZED = [
     live.write_alert_stream,
     live.run_stream,
     live.score_stream,
+    live.serve_alert_stream,
 ]
 
 
