@@ -186,9 +186,11 @@ def upsert_alert_table(spark: SparkSession, data_dir: str, detector_id: int = DE
     """An alert table holding the current version of every window group."""
     detector = stored_detector(spark, data_dir, detector_id)
     base = scratch_path(spark, "alert-table")
-    scored = score_groups(live_groups(read_message_stream(spark, _topic(spark, data_dir))), detector)
+    source = _topic(spark, data_dir)
+    scored = score_groups(live_groups(read_message_stream(spark, source)), detector)
     query = start_query(
-        scored.select(*SERVE_COLUMNS), None, f"{base}/checkpoint", writer=upsert_writer(f"{base}/table")
+        scored.select(*SERVE_COLUMNS), None, f"{base}/checkpoint", writer=upsert_writer(f"{base}/table"),
+        partitions=source.min_partitions,
     )
     run_to_end(query, True)
     return read_alert_table(spark, f"{base}/table").select(*SERVE_COLUMNS, "batch_id")

@@ -24,6 +24,7 @@ SIZED = [
     live.run_stream,
     live.score_stream,
     live.serve_alert_stream,
+    live.upsert_alert_table,
 ]
 
 
