@@ -25,6 +25,7 @@ SIZED = [
     live.score_stream,
     live.serve_alert_stream,
     live.upsert_alert_table,
+    live.volume_reduction,
 ]
 
 
