@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from anomalog.llm.tokens import BatchEncoder
+
 #: Ids that a task holds in open windows at most, four bytes each.
 OPEN_TOKENS = 8_000_000
 
@@ -81,11 +83,12 @@ class Packer:
             yield window
 
 
-def pack(documents: DataFrame, capacity: int = 2048) -> DataFrame:
+def pack(documents: DataFrame, capacity: int = 2048, encode: BatchEncoder | None = None) -> DataFrame:
     """Pieces of (doc_id, ids) and their places: sequence_id, and offset there from 0 without gaps.
 
     ids are binary, four little-endian bytes each. Documents without ids have
-    no piece. Repeated doc_ids are packed as often as they occur.
+    no piece. Repeated doc_ids are packed as often as they occur. With `encode`,
+    documents are (doc_id, text), and the tasks that pack them encode them first.
     """
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +108,7 @@ def pack(documents: DataFrame, capacity: int = 2048) -> DataFrame:
             rows.clear()
             return pa.RecordBatch.from_arrays(columns, [part.split()[0] for part in PIECES.split(", ")])
 
-        for batch in batches:
+        for batch in encode(batches) if encode else batches:
             for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 tokens = len(ids or b"") // 4
                 whole = tokens - tokens % capacity
@@ -123,4 +126,4 @@ def pack(documents: DataFrame, capacity: int = 2048) -> DataFrame:
         if rows:
             yield batch_of_rows()
 
-    return documents.select("doc_id", "ids").mapInArrow(fill, PIECES)
+    return documents.select("doc_id", "text" if encode else "ids").mapInArrow(fill, PIECES)

@@ -9,7 +9,7 @@ from anomalog.llm import (
     bpe, hard_negatives, licenses, minhash, packing, quality, repeats, spelling, token_counts, token_files, toxicity, warc,
 )
 from anomalog.llm.storage import Tables, bound_batches, shared_folder
-from anomalog.llm.tokens import pack_ids, token_ids
+from anomalog.llm.tokens import batch_encoder
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 
@@ -45,8 +45,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, documents: DataFrame, tokenizer: str = WORD_TOKENIZER, end_id: int = 1) -> DataFrame:
     """Documents' ids, each with an end id, cut and packed into sequences of at most 2048."""
-    ids = F.concat(token_ids(spark, "text", tokenizer), F.lit(pack_ids([end_id])))
-    return packing.pack(documents.select("doc_id", ids.alias("ids")))
+    return packing.pack(documents, encode=batch_encoder(spark, tokenizer, end_id))
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +58,7 @@ def store_token_ids(spark: SparkSession, data_dir: str, tokenizer: str = BYTE_TO
     """Write all documents' ids in doc_id order as addressable files, and read each document's range back."""
     tables, folder = Tables(spark, "token-files"), shared_folder(spark, "tokens")
     ordered = read(spark, data_dir, "documents").select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ids = F.concat(token_ids(spark, "text", tokenizer), F.lit(pack_ids([end_id])))
-    files = token_files.write_token_files(ordered.select("doc_id", ids.alias("ids")), folder, tables)
+    files = token_files.write_token_files(ordered, folder, tables, encode=batch_encoder(spark, tokenizer, end_id))
     return token_files.read_token_files(spark, files, folder).select(
         "doc_id", "start", token_count("ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 

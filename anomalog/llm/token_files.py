@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from anomalog.llm.tokens import BatchEncoder
+
 #: A new file is begun beyond so many ids, so a writer holds a few MB.
 FILE_TOKENS = 1_000_000
 #: Bits between two entries of a directory.
@@ -91,12 +93,13 @@ def file_parts(doc_ids: list[int | None], ids: list[bytes]) -> Iterator[bytes]:
         yield from (array.tobytes() for array in level)
 
 
-def write_token_files(documents: DataFrame, folder: str, tables) -> DataFrame:
+def write_token_files(documents: DataFrame, folder: str, tables, encode: BatchEncoder | None = None) -> DataFrame:
     """Write (doc_id, ids) in ascending doc_id order; returns the list of files in that order.
 
     `documents` is ranged and sorted by doc_id already. Each attempt of a task
     writes files of its own names; only those of the attempt that succeeded
-    are listed. Null ids count as none. Rows without a doc_id come first.
+    are listed. Null ids count as none. Rows without a doc_id come first. With
+    `encode`, documents are (doc_id, text), and the tasks that write them encode them.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +118,7 @@ def write_token_files(documents: DataFrame, folder: str, tables) -> DataFrame:
                 ["part", "number", "file", "docs", "tokens"])
 
         held = 0
-        for batch in batches:
+        for batch in encode(batches) if encode else batches:
             for doc_id, some in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 doc_ids.append(doc_id)
                 ids.append(some or b"")
@@ -126,7 +129,7 @@ def write_token_files(documents: DataFrame, folder: str, tables) -> DataFrame:
         if ids:
             yield flush()
 
-    return tables.save(documents.select("doc_id", "ids").mapInArrow(write, FILES))
+    return tables.save(documents.select("doc_id", "text" if encode else "ids").mapInArrow(write, FILES))
 
 
 def read_token_files(spark: SparkSession, files: DataFrame, folder: str) -> DataFrame:
@@ -147,7 +150,9 @@ def read_token_files(spark: SparkSession, files: DataFrame, folder: str) -> Data
                 starts = np.concatenate([[0], found.ends[:-1]])
                 for at in range(0, len(starts), 1000):
                     some = slice(at, at + 1000)
-                    ids = [found.ids(a, b).tobytes() for a, b in zip(starts[some].tolist(), found.ends[some].tolist())]
+                    first, edges = int(starts[at]), found.ends[some] * 4
+                    data = found.ids(first, int(edges[-1]) // 4).tobytes()
+                    ids = [data[a - 4 * first:b - 4 * first] for a, b in zip((starts[some] * 4).tolist(), edges.tolist())]
                     unnamed = np.arange(len(starts))[some] < found.nulls
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(found.doc_ids[some], mask=unnamed), pa.array(offset + starts[some]), pa.array(ids, pa.binary())],

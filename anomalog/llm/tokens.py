@@ -13,6 +13,7 @@ import re
 import sys
 import unicodedata
 from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -148,3 +149,25 @@ def token_ids(spark: SparkSession, text: Column | str, tokenizer: str) -> Column
         return pa.array([encoder.encode(text.as_py()) for text in texts], pa.binary())
 
     return encode(text)
+
+
+#: Turns batches of (doc_id, text) into batches of (doc_id, ids).
+BatchEncoder = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def batch_encoder(spark: SparkSession, tokenizer: str, end_id: int) -> BatchEncoder:
+    """The ids of token_ids, each text's with an end id, for tasks that go on working with them in Python.
+
+    As a column, ids come from a second Python process beside the one that uses
+    them. Spark deals such processes out anew to each task, so both would in
+    time remember all pieces.
+    """
+    shared, end = spark.sparkContext.broadcast(read_definition(tokenizer)), pack_ids([end_id])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = library_encoder(shared.value)
+        for batch in batches:
+            ids = [encoder.encode(text.as_py()) + end for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    return encode

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from anomalog.llm import packing, token_files
+from anomalog.llm import packing, queries, token_files
 from anomalog.llm.bpe import decode_ids, encode_texts
 from anomalog.llm.storage import Tables, shared_folder
 from anomalog.llm.tokens import token_ids
@@ -103,3 +103,23 @@ def test_token_files_of_rows_without_or_with_equal_ids(spark, monkeypatch):
     starts = np.cumsum([0, *(len(ids or b"") // 4 for _, ids in rows)]).tolist()
     expected = sorted((start, len(ids or b""), str(doc_id)) for start, (doc_id, ids) in zip(starts, rows))
     assert sorted((row.start, len(row.ids), str(row.doc_id)) for row in found) == expected
+
+
+def test_one_python_process_encodes_and_uses_ids(spark, odd, tokenizers_dir, tmp_path, monkeypatch):
+    """Each such process remembers hundreds of thousands of pieces, so a task must not need two."""
+    odd.write.parquet(f"{tmp_path}/documents.parquet")
+    plans, save = [], Tables.save
+
+    def saved(tables, df):
+        plans.append(df)
+        return save(tables, df)
+
+    monkeypatch.setattr(Tables, "save", saved)
+    stored = queries.store_token_ids(spark, str(tmp_path)).collect()
+    packed = queries.pack_sequences(spark, str(tmp_path))
+    for df in (*plans, packed):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("MapInArrow") == 1 and "ArrowEvalPython" not in plan
+    for name, found in ((BYTES, {row.doc_id: row.n_tokens for row in stored}), (WORDS, {row.doc_id: row.doc_tokens for row in packed.collect()})):
+        _, want = expected(tokenizers_dir, name, odd.collect())
+        assert found == {doc_id: len(ids) + 1 for doc_id, ids in want.items()}
