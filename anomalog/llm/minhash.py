@@ -8,7 +8,9 @@ is confirmed on the full sets.
 
 Texts with equal sets form one class from the start, so thousands of copies
 cost as much as one. At first each text is tried with its most similar partner
-outside its component only, which joins most groups. What looks similar but is
+outside its component only, one for all its buckets, which joins most groups. So
+full sets are fetched for at most as many pairs as there are texts, however many
+buckets a group of near copies fills. What looks similar but is
 still apart is gathered in clusters, whose full sets are compared in place, so no
 link is lost. Tasks hand on links that join two groups, never all pairs of one.
 
@@ -165,12 +167,13 @@ def joining(groups: np.ndarray, n: int, others: np.ndarray) -> np.ndarray:
 def candidate_pairs(members: DataFrame, threshold: float, best_only: bool) -> DataFrame:
     """Pairs (a, b) of different components whose sketches look similar.
 
-    Either each text's best one only, or enough of them to connect all texts of
-    a block that look similar, which are fewer than its texts.
+    Either each text's best one of all its blocks only, or enough of them to connect
+    all texts of a block that look similar, which are fewer than its texts.
 
     `members` has bucket, block, doc_id, component, asks, n_shingles, sketch.
     Texts that ask are compared with those that do not, or with each other
-    where all ask.
+    where all ask. There each text asks those of larger ids only, in every block,
+    so that the best ones of a group form a tree and not many separate pairs.
     """
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
@@ -195,22 +198,27 @@ def candidate_pairs(members: DataFrame, threshold: float, best_only: bool) -> Da
                 others = np.flatnonzero(fits)
                 if best_only and len(others):
                     others = others[[int(np.argmax(likeness[others]))]]
+                likeness = likeness[others]
                 others += start
                 if not best_only:
                     others = joining(clusters, n, others)
-                found.append(np.column_stack([np.minimum(ids[others], ids[n]), np.maximum(ids[others], ids[n])]))
+                    likeness = np.zeros(len(others))
+                found.append((np.full(len(others), ids[n]), ids[others], likeness))
             if len(found) >= 2000:
-                yield batch_of(np.unique(np.concatenate(found), axis=0))
+                yield batch_of(found)
                 found = []
         if found:
-            yield batch_of(np.unique(np.concatenate(found), axis=0))
+            yield batch_of(found)
 
-    def batch_of(rows: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(rows[:, 0]), pa.array(rows[:, 1])], ["a", "b"])
+    def batch_of(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)], ["text", "other", "likeness"])
 
     columns = "bucket", "block", "doc_id", "component", "asks", "n_shingles", "sketch"
-    ordered = members.select(*columns).repartition("bucket", "block").sortWithinPartitions("bucket", "block")
-    return ordered.mapInArrow(pairs, "a long, b long").distinct()
+    ordered = members.select(*columns).repartition("bucket", "block").sortWithinPartitions("bucket", "block", "doc_id")
+    found = ordered.mapInArrow(pairs, "text long, other long, likeness double")
+    if best_only:
+        found = found.groupBy("text").agg(F.max(F.struct("likeness", "other")).alias("best")).select("text", "best.other")
+    return found.select(F.least("text", "other").alias("a"), F.greatest("text", "other").alias("b")).distinct()
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -391,12 +399,12 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, size: int = 5, pe
         members = tables.save(members.join(crowded, "bucket", "left_anti").select(*columns).union(split.select(*columns)))
         tables.drop(keys)
 
-    # components grow by their texts' best partners outside; when none is confirmed, all that look similar are compared
+    # components grow by their texts' best partners outside; when few are confirmed, all that look similar are compared
     apart, best_only = still_apart(), True
     while True:
         pairs = tables.save(candidate_pairs(apart, percent / 100, best_only))
         more = tables.save(confirm(pairs, sets, percent) if best_only else confirm_clusters(pairs, labels, sets, percent, tables))
-        found = not more.isEmpty()
+        found = more.count()
         if found:
             links = links.union(more)
             labels = components(links, tables)
@@ -404,7 +412,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, size: int = 5, pe
             break
         if found:
             apart = still_apart()
-        best_only = found
+        best_only = 2 * found > pairs.count()
 
     joined = classes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = tables.save(joined.select("digest", F.coalesce("component", "doc_id").alias("component")))

@@ -90,6 +90,21 @@ def test_links_of_one_large_group_are_few(spark):
     assert len(links) == len(texts) - len(set(joined.values())) and all(joined[link.a] == joined[link.b] for link in links)
 
 
+def test_pairs_of_near_copies_are_few(spark, copies, monkeypatch):
+    """However many buckets a group fills, no more pairs than texts have their full sets compared."""
+    texts, table = copies
+    tried, confirm = [], minhash.confirm
+
+    def watched(pairs, sets, percent):
+        tried.append(pairs.count())
+        return confirm(pairs, sets, percent)
+
+    monkeypatch.setattr(minhash, "confirm", watched)
+    got = minhash.near_duplicates(spark, table, size=4).collect()
+    assert {row.doc_id: row.component_id for row in got} == {n: place for n, (_, place) in components(texts).items()}
+    assert 0 < max(tried) < len({frozenset(shingles(text, 4)) for text in texts})
+
+
 def test_no_documents(spark, copies):
     assert minhash.near_duplicates(spark, copies[1].limit(0)).isEmpty()
     assert repeats.remove_repeats(spark, copies[1].limit(0)).isEmpty()
