@@ -1,11 +1,13 @@
 """Encoding, packing and token files against the tokenizers library."""
 
+import sys
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from anomalog.llm import packing, queries, token_files
-from anomalog.llm.bpe import decode_ids, encode_texts
+from anomalog.llm.bpe import SpeculativeEncoder, decode_ids, encode_texts
 from anomalog.llm.storage import Tables, shared_folder
 from anomalog.llm.tokens import token_ids
 
@@ -36,6 +38,23 @@ def test_speculation_ends_in_the_same_ids_and_text(spark, odd, tokenizers_dir):
         assert row.decoded == library.decode(want[row.doc_id], skip_special_tokens=False)
 
 
+def test_new_words_are_encoded_together(tokenizers_dir):
+    """Most texts bring words not seen before; a step in Python for each try of each token would take most of the time."""
+    chance = np.random.default_rng(3)  # words are made up
+    text = " ".join("".join(map(chr, chance.integers(97, 123, size))) for size in chance.integers(8, 16, 5000))
+    with open(f"{tokenizers_dir}/{WORDS}", encoding="utf-8") as file:
+        encoder = SpeculativeEncoder(file.read())
+    calls = []
+    sys.setprofile(lambda frame, event, arg: calls.append(event) if event in ("call", "c_call") else None)
+    try:
+        found = encoder.encode([text])
+    finally:
+        sys.setprofile(None)
+    library = Tokenizer.from_file(f"{tokenizers_dir}/{WORDS}")
+    assert unpack(found[0]) == library.encode(text, add_special_tokens=False).ids
+    assert len(calls) < 25 * 5000
+
+
 def test_every_id_is_packed_once(spark):
     sizes = [0, 1, 5, 5, 16, 17, 40, 3, 9, 11, 7, 7, 7]
     documents = spark.createDataFrame([(n, np.arange(size, dtype="<u4").tobytes()) for n, size in enumerate(sizes)], "doc_id long, ids binary")
